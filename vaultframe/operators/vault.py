@@ -184,7 +184,7 @@ def changed_vs_latest(
     w = Window.partitionBy(*keys).orderBy("load_ts")
     out = versions.withColumn("_prev", F.lag(hashdiff).over(w))
     if existing is not None:
-        latest = latest_stored(existing, keys, hashdiff, versions.select(*keys).distinct())
+        latest = latest_stored(existing, keys, "hashdiff", versions.select(*keys).distinct())
         out = out.join(latest, list(keys), "left").withColumn(
             "_prev", F.coalesce(F.col("_prev"), F.col("_prev_latest"))
         )
@@ -202,16 +202,19 @@ def load_satellite(
     watermark: DateWatermark | None = None,
     runs: Sequence[datetime] | None = None,
     spark: SparkSession | None = None,
+    marks: list[tuple[datetime, date | None]] | None = None,
 ) -> DataFrame:
     """Versions that differ from the latest stored one per (key, record_source).
 
     With a ``watermark``, ``runs`` must list the batch's runs in order: the
     first run ever keeps all rows, every later run only rows dated on or
     after the greatest date stored before it; the others are dropped.
+    ``marks`` may pass the per-run marks when they are already known.
     """
     rows = staged
     if watermark is not None:
-        marks = run_watermarks(staged, key, hashdiff, watermark, runs or [], existing)
+        if marks is None:
+            marks = run_watermarks(staged, key, hashdiff, watermark, runs or [], existing)
         rows, _ = split_by_watermark(spark or staged.sparkSession, staged, watermark, marks)
     versions = reduce_versions(rows, key, hashdiff, payload)
     stored = changed_vs_latest(versions, [key, "record_source"], hashdiff, existing)

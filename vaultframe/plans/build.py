@@ -213,16 +213,42 @@ class VaultBuild:
     def line_watermark(self) -> DateWatermark | None:
         return DateWatermark("ship_date", SHIP_DATE_FLOOR) if self.options.line_watermark else None
 
+    def _sat_source(self, name: str):
+        if name == "sat_order_core":
+            return self.stg_orders(), "h_order_pk", self.order_watermark()
+        return self.stg_lineitem(), "l_order_lineitem_pk", self.line_watermark()
+
+    def watermarks(self, name: str) -> list | None:
+        """Per-run business-date marks of a watermarked satellite (None when off)."""
+        key = f"_marks_{name}"
+        if key not in self._tables:
+            staged, hk, wm = self._sat_source(name)
+            self._tables[key] = (
+                None if wm is None
+                else vault.run_watermarks(staged, hk, "hashdiff", wm, self.batch_runs, self.existing(name))
+            )
+        return self._tables[key]
+
+    def watermark_drops(self, name: str) -> DataFrame | None:
+        """Staged rows the satellite's watermark dropped, with the mark (``_mark``)."""
+        staged, _, wm = self._sat_source(name)
+        marks = self.watermarks(name)
+        if wm is None:
+            return None
+        return vault.split_by_watermark(self.spark, staged, wm, marks)[1]
+
     def _build_sat_order_core(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_orders(), "h_order_pk", staging.ORDER_PAYLOAD, "hashdiff", SAT_ORDER_CORE_COLUMNS,
             self.existing("sat_order_core"), self.order_watermark(), self.batch_runs, self.spark,
+            self.watermarks("sat_order_core"),
         )
 
     def _build_sat_order_lineitem_measures(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_lineitem(), "l_order_lineitem_pk", staging.LINE_PAYLOAD, "hashdiff", SAT_LINE_MEASURES_COLUMNS,
             self.existing("sat_order_lineitem_measures"), self.line_watermark(), self.batch_runs, self.spark,
+            self.watermarks("sat_order_lineitem_measures"),
         )
 
     # business vault
