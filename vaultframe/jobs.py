@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultframe.operators import marts
 from vaultframe.plans import feed_queries, loads, reports
 from vaultframe.plans.build import LoadOptions, VaultBuild
+from vaultframe.plans.staging import as_view
 from vaultframe.session import configure
 from vaultframe.sources.feeds import Admitted, admit, batch_admission as admission_decisions, read_feeds
 from vaultframe.streaming.upsert import customer_current_upsert as stream_customer_upsert
@@ -48,18 +49,18 @@ def batch_admission(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def stg_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Staged customer rows of all accepted files (a view; nothing stored)."""
-    return _build(spark, feeds_dir).stg_customer()
+    """Staged customer rows of all accepted files, exposed as the view ``stg_customer``; nothing stored."""
+    return as_view(_build(spark, feeds_dir).stg_customer(), "stg_customer")
 
 
 def stg_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Staged order rows of all accepted files."""
-    return _build(spark, feeds_dir).stg_orders()
+    """Staged order rows of all accepted files, exposed as the view ``stg_orders``."""
+    return as_view(_build(spark, feeds_dir).stg_orders(), "stg_orders")
 
 
 def stg_lineitem(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Staged order line rows of all accepted files."""
-    return _build(spark, feeds_dir).stg_lineitem()
+    """Staged order line rows of all accepted files, exposed as the view ``stg_lineitem``."""
+    return as_view(_build(spark, feeds_dir).stg_lineitem(), "stg_lineitem")
 
 
 # ------------------------------------------------------------- history and marts
