@@ -173,11 +173,11 @@ def restart_after_stop(
         if run == stop_run:
             apply_batch(spark, admitted, warehouse, [run], options, TABLE_NAMES[:stop_after])
         apply_batch(spark, admitted, warehouse, [run], options)
-    reference = VaultBuild(spark, admitted, list(admitted.runs), None, options)
+    rebuild = VaultBuild(spark, admitted, list(admitted.runs), None, options)
     parts = []
     for name in TABLE_NAMES:
         got = warehouse.table(name)
-        want = reference.table(name).select(*got.columns)
+        want = rebuild.table(name).select(*got.columns)
         diff = got.exceptAll(want).unionByName(want.exceptAll(got))
         for measure, df in (("rows", got), ("rebuild_rows", want), ("differing_rows", diff)):
             parts.append(
