@@ -29,11 +29,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     or ``SparkContext.setCheckpointDir``). Only a local-mode session without
     one gets a fresh private folder; a cluster session must name a shared one.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
