@@ -32,7 +32,7 @@ def _build(spark: SparkSession, feeds_dir: str, options: LoadOptions | None = No
 
 def _table(name: str, options: LoadOptions | None = None):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return _build(spark, feeds_dir, options).table(name)
+        return _build(spark, feeds_dir, options).result(name)
 
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` table after all admitted runs."
@@ -87,12 +87,12 @@ fct_sales = _table("fct_sales")
 
 def sat_order_core_no_watermark(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Order attribute history with the order-date watermark off."""
-    return _build(spark, feeds_dir, LoadOptions(order_watermark=False)).table("sat_order_core")
+    return _build(spark, feeds_dir, LoadOptions(order_watermark=False)).result("sat_order_core")
 
 
 def sat_lineitem_measures_no_watermark(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Line measure history with the ship-date watermark off."""
-    return _build(spark, feeds_dir, LoadOptions(line_watermark=False)).table("sat_order_lineitem_measures")
+    return _build(spark, feeds_dir, LoadOptions(line_watermark=False)).result("sat_order_lineitem_measures")
 
 
 def bv_customer_master_sat_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:

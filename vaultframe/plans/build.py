@@ -160,6 +160,17 @@ class VaultBuild:
             self._tables[name] = self.store.put(name, delta, mode, keys)
         return self._tables[name]
 
+    def result(self, name: str) -> DataFrame:
+        """The table after the batch, for a caller that only reads it.
+
+        A one-pass build returns the requested table as a lazy plan over its
+        stored inputs instead of storing it first: storing would only add a
+        write and a re-read. Stores that commit tables store it as usual.
+        """
+        if name in self._tables or not isinstance(self.store, CheckpointStore):
+            return self.table(name)
+        return getattr(self, f"_build_{name}")()
+
     def build_all(self) -> dict[str, DataFrame]:
         for name in TABLE_NAMES:
             self.table(name)
