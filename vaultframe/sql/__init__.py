@@ -20,6 +20,8 @@ FRAGMENT_ORDER = [
     "sat_line_measures",
     "customer_versions",
     "line_versions",
+    "customer_history",
+    "sales_fact",
 ]
 
 
