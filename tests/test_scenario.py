@@ -121,3 +121,12 @@ def test_run_by_run_equals_one_pass_and_replay_adds_nothing(spark, feeds, build)
         assert _rows(warehouse.table(name)) == before[name], name
     with pytest.raises(loads.StaleLoadError):
         loads.incremental_load(spark, feeds, warehouse, T3)
+
+
+def test_stopped_load_rerun_equals_rebuild_on_landed_feeds(spark, data_root):
+    from vaultframe import jobs
+
+    rows = jobs.restart_after_stop(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == len(TABLE_NAMES)
+    assert {r["table_name"]: r["differing_rows"] for r in rows} == {name: 0 for name in TABLE_NAMES}
+    assert all(r["rows"] == r["rebuild_rows"] for r in rows)

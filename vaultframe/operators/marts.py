@@ -268,26 +268,27 @@ def measure_versions(measures: DataFrame) -> DataFrame:
 
 
 def write_schedule(
-    measure_runs: Sequence[datetime], batch_runs: Sequence[datetime], since: datetime | None
+    fact_runs: Sequence[datetime], batch_runs: Sequence[datetime], since: datetime | None
 ) -> list[tuple[datetime, datetime]]:
     """When each reprocessed fact version is written for the last time.
 
     Each load reprocesses the versions at or after the greatest stored
     ``valid_from``, so a version is rewritten by every load up to and
-    including the next load that stores new line measures (or the batch's
-    last load). Returns ``(valid_from, write_ts)`` pairs; the list is as
+    including the next load that adds fact versions (or the batch's last
+    load). ``fact_runs`` are the ``valid_from`` values of the versions that
+    reach the fact. Returns ``(valid_from, write_ts)`` pairs; the list is as
     long as the number of loads.
     """
     batch = sorted(batch_runs)
     if not batch:
         return []
-    stored = sorted(measure_runs)
-    measure_in_batch = [m for m in stored if m >= batch[0]]
+    stored = sorted(fact_runs)
+    fact_in_batch = [m for m in stored if m >= batch[0]]
     out = []
     for j in stored:
         if since is not None and j < since:
             continue
-        later = [m for m in measure_in_batch if m > j]
+        later = [m for m in fact_in_batch if m > j]
         out.append((j, later[0] if later else batch[-1]))
     return out
 
@@ -319,9 +320,6 @@ def versioned_fact(
     versions = measure_versions(measures)
     if since is not None:
         versions = versions.where(F.col("valid_from") >= F.lit(since))
-    measure_runs = [r["load_ts"] for r in measures.select("load_ts").distinct().collect()]
-    schedule = write_schedule(measure_runs, batch_runs, since)
-
     base = versions.join(
         line_link.select(F.col("l_order_lineitem_pk").alias("sales_key"), "h_order_pk", "h_product_pk"),
         "sales_key",
@@ -331,6 +329,10 @@ def versioned_fact(
         "h_order_pk", F.col("load_ts").alias("_order_ts"), "order_date", F.col("hashdiff").alias("_order_hd")
     )
     with_order = asof_join(base, orders, ["h_order_pk"], "valid_from", "_order_ts", "inner", [F.desc("_order_hd")])
+    # Only loads whose versions reach the fact move its greatest valid_from, so
+    # only they end the reprocessing of earlier versions.
+    fact_runs = [r["valid_from"] for r in with_order.select("valid_from").distinct().collect()]
+    schedule = write_schedule(fact_runs, batch_runs, since)
     links = order_link.select("h_order_pk", F.col("load_ts").alias("_link_ts"), "h_customer_pk")
     with_customer = asof_join(
         with_order, links, ["h_order_pk"], "valid_from", "_link_ts", "left", [F.desc("h_customer_pk")]

@@ -22,10 +22,10 @@ lk AS (
   QUALIFY row_number() OVER (PARTITION BY h_order_pk, load_ts ORDER BY h_customer_pk DESC) = 1),
 fo AS (SELECT b.*, o.order_date FROM fb b ASOF JOIN ord o ON o.h_order_pk = b.h_order_pk AND o.load_ts <= b.valid_from),
 fc AS (SELECT b.*, l.h_customer_pk FROM fo b ASOF LEFT JOIN lk l ON l.h_order_pk = b.h_order_pk AND l.load_ts <= b.valid_from),
-measure_runs AS (SELECT DISTINCT load_ts AS run FROM sat_line),
+fact_runs AS (SELECT DISTINCT valid_from AS run FROM fc),
 fw AS (
   SELECT c.*, lead(valid_from) OVER (PARTITION BY sales_key ORDER BY valid_from) AS next_from,
-         coalesce((SELECT min(m.run) FROM measure_runs m WHERE m.run > c.valid_from), (SELECT max(run) FROM all_runs)) AS write_ts
+         coalesce((SELECT min(m.run) FROM fact_runs m WHERE m.run > c.valid_from), (SELECT max(run) FROM all_runs)) AS write_ts
   FROM fc c),
 fp AS (
   SELECT *, least(write_ts, CAST(CAST(valid_from AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND) AS probe_ts FROM fw),
