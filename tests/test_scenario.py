@@ -130,3 +130,21 @@ def test_stopped_load_rerun_equals_rebuild_on_landed_feeds(spark, data_root):
     assert len(rows) == len(TABLE_NAMES)
     assert {r["table_name"]: r["differing_rows"] for r in rows} == {name: 0 for name in TABLE_NAMES}
     assert all(r["rows"] == r["rebuild_rows"] for r in rows)
+
+
+def test_streamed_arrivals_load_each_run_once(spark, feeds, build):
+    from vaultframe.streaming.arrivals import load_arrivals
+
+    landing = tempfile.mkdtemp(prefix="vaultframe-test-landing-")
+    for name, df in feeds.by_name().items():
+        df.coalesce(1).write.parquet(f"{landing}/{name}.parquet")
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="vaultframe-test-arrivals-"))
+    decisions = load_arrivals(spark, landing, warehouse)
+    assert decisions.where("accepted AND NOT applied").count() == 0
+    assert decisions.where("applied AND NOT accepted").count() == 0
+    for name in TABLE_NAMES:
+        one_pass = build.table(name)
+        assert _rows(warehouse.table(name).select(*one_pass.columns)) == _rows(one_pass), name
+    before = {name: warehouse.tags(name) for name in TABLE_NAMES}
+    load_arrivals(spark, landing, warehouse)
+    assert {name: warehouse.tags(name) for name in TABLE_NAMES} == before

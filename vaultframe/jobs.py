@@ -18,6 +18,7 @@ from vaultframe.plans.build import LoadOptions, VaultBuild
 from vaultframe.plans.staging import as_view
 from vaultframe.session import configure
 from vaultframe.sources.feeds import Admitted, admit, batch_admission as admission_decisions, read_feeds
+from vaultframe.streaming.arrivals import load_arrivals as stream_load_arrivals
 from vaultframe.streaming.upsert import customer_current_upsert as stream_customer_upsert
 
 
@@ -255,3 +256,11 @@ def customer_current_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
     configure(spark)
     warehouse = loads.fresh_warehouse(spark, "upsert")
     return stream_customer_upsert(spark, feeds_dir, warehouse)
+
+
+def load_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream the files landed in ``feeds_dir`` into a new warehouse and load every
+    accepted run incrementally; returns each landed file's decision and whether it was applied."""
+    configure(spark)
+    warehouse = loads.fresh_warehouse(spark, "arrivals")
+    return stream_load_arrivals(spark, feeds_dir, warehouse)

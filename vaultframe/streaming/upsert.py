@@ -81,7 +81,7 @@ def customer_current_upsert(
     spark: SparkSession,
     landing_dir: str,
     warehouse: Warehouse,
-    file_glob: str = "customer_feed*.parquet",
+    file_glob: str = "customer_feed*",
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Run the stream over every file landed so far (``availableNow``) and return the table.
@@ -92,9 +92,8 @@ def customer_current_upsert(
     stream = (
         spark.readStream.format("parquet")
         .schema(CUSTOMER_FEED)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing_dir)
+        .load(f"{landing_dir.rstrip('/')}/{file_glob}")
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
