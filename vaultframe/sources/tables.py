@@ -1,25 +1,24 @@
 """Stored tables: a warehouse of Parquet directories with append, replace and upsert.
 
 Plain Parquet has no transactions, so every write goes to a fresh directory
-named by the run and the write's sequence number, and a small pointer file
-(``_CURRENT``) names the directory that holds the table's current contents.
-Switching the pointer is the commit: a load stopped at any point leaves every
-table at its last committed version, and rerunning the load with the same
-load time rewrites the same contents. Overwriting a path that the plan is
-still reading is never needed.
+named by the load and a random suffix, and a numbered commit log per table
+names the directories that hold each version. Creating the next log file is
+the commit: a load stopped at any point leaves every table at its last
+committed version, and rerunning the load with the same load time rewrites
+the same contents. Overwriting a path that a plan is still reading is never
+needed.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+LOG_DIR = "_log"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,35 +50,74 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+class _FileSystem:
+    """Small-file access through Hadoop's FileSystem API, for any scheme Spark can write."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.root = self._fs.makeQualified(self._path(root)).toString()
+
+    def list_names(self, folder: str) -> list[str]:
+        p = self._path(folder)
+        if not self._fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(p)]
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Create a new file; False when it already exists (another commit won)."""
+        p = self._path(path)
+        if self._fs.exists(p):
+            return False
+        out = self._fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        return True
 
 
 class Warehouse:
-    """A folder of named tables, versioned by load tag, with atomic pointer switches.
-
-    Each table keeps a pointer file listing its versions, one per load tag
-    (tags sort in load order). Reading ``before=tag`` gives the table as it
-    stood before that load, so a load stopped at any point and rerun with the
-    same tag starts from the same state and commits the same contents. The
-    pointer files are small and handled by the driver; table data is read and
-    written by Spark. On a cluster ``root`` must be a shared file system path.
+    """A folder of named tables, versioned by load tag, with atomic commits.
+
+    Each table keeps a commit log: ``<table>/_log/<n>.json`` files, each
+    holding the table's full version list (one version per load tag; tags
+    sort in load order). A commit creates the next numbered file, which is
+    atomic on every file system, and readers take the highest number.
+    Reading ``before=tag`` gives the table as it stood before that load, so
+    a load stopped at any point and rerun with the same tag starts from the
+    same state and commits the same contents. The log files are small and
+    handled by the driver through Hadoop's FileSystem API; table data is read
+    and written by Spark. On a cluster ``root`` must be a shared path.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = _local(root).rstrip("/")
-        os.makedirs(self.root, exist_ok=True)
+        self._files = _FileSystem(spark, root.rstrip("/"))
+        self.root = self._files.root.rstrip("/")
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _log_entries(self, name: str) -> list[int]:
+        names = self._files.list_names(f"{self._table_dir(name)}/{LOG_DIR}")
+        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
     def _versions(self, name: str) -> list[dict]:
-        p = f"{self._table_dir(name)}/{POINTER}"
-        if not os.path.exists(p):
+        entries = self._log_entries(name)
+        if not entries:
             return []
-        with open(p) as fh:
-            return json.load(fh)["versions"]
+        text = self._files.read_text(f"{self._table_dir(name)}/{LOG_DIR}/{entries[-1]:010d}.json")
+        return json.loads(text)["versions"]
 
     def _version(self, name: str, before: str | None) -> dict | None:
         versions = [v for v in self._versions(name) if before is None or v["tag"] < before]
@@ -102,18 +140,16 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*v["parts"])
 
     def _commit(self, name: str, schema: T.StructType, tag: str, parts: list[str]) -> None:
-        tdir = self._table_dir(name)
-        os.makedirs(tdir, exist_ok=True)
+        entries = self._log_entries(name)
         versions = [v for v in self._versions(name) if v["tag"] < tag]
         versions.append({"tag": tag, "schema": schema.jsonValue(), "parts": parts})
-        tmp = f"{tdir}/.{POINTER}.{uuid.uuid4().hex}"
-        with open(tmp, "w") as fh:
-            json.dump({"versions": versions}, fh)
-        os.replace(tmp, f"{tdir}/{POINTER}")
+        number = (entries[-1] + 1) if entries else 0
+        path = f"{self._table_dir(name)}/{LOG_DIR}/{number:010d}.json"
+        if not self._files.create_text(path, json.dumps({"versions": versions})):
+            raise RuntimeError(f"concurrent commit to {name}; rerun the load")
 
     def _write_dir(self, name: str, tag: str) -> str:
         return f"{self._table_dir(name)}/{tag}-{uuid.uuid4().hex[:8]}"
-
     def replace(self, name: str, df: DataFrame, tag: str) -> DataFrame:
         """Rebuild the table in full as version ``tag``."""
         path = self._write_dir(name, tag)
