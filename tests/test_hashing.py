@@ -46,3 +46,19 @@ def test_lenient_key_parse(spark):
     assert got["0012"] == Decimal(12) and got[" 12 "] == Decimal(12)
     assert got["+7"] == Decimal(7) and got["-7"] == Decimal(-7)
     assert got["n/a"] is None and got[""] is None and got["C-12"] is None and got["1.5"] is None and got[None] is None
+
+
+def test_csv_master_list_is_delivered_with_every_run(spark, tmp_path):
+    from datetime import datetime
+
+    from vaultframe.sources.feeds import read_master_csv
+
+    # A made-up master list: a padded key, a zero-filled key and a junk key.
+    path = tmp_path / "customer_master.csv"
+    path.write_text("customer_id,segment,vip_flag,manager_id\n 1 ,KEY_ACCOUNT,true,11\n007,TRADE,false,\nn/a,TRADE,false,13\n")
+    runs = [datetime(2024, 1, 1), datetime(2024, 1, 2, 6)]
+    rows = read_master_csv(spark, str(path), runs).collect()
+    assert len(rows) == 6
+    assert {r["extract_ts"] for r in rows} == set(runs)
+    assert all(r["arrived_at"] == r["extract_ts"] for r in rows)
+    assert {r["customer_id"] for r in rows} == {" 1 ", "007", "n/a"}

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from vaultframe.functions.hashing import surrogate_key
 from vaultframe.operators.temporal import (
+    after_watermark,
     asof_join,
     first_successor,
     latest_per_key,
     open_end_date,
     open_end_ts,
+    since_watermark,
     validity_intervals,
 )
 from vaultframe.operators.vault import MAX_BROADCAST_RUNS
@@ -140,7 +142,7 @@ def dim_customer(
     if existing is not None:
         mark = existing.agg(F.max("load_ts")).first()[0]
         if mark is not None:
-            changed = pit.where(F.col("as_of_ts") > F.lit(mark)).select("hk_customer").distinct()
+            changed = after_watermark(pit, "as_of_ts", mark).select("hk_customer").distinct()
             pit = pit.join(changed, "hk_customer", "left_semi")
     new = scd2_versions(resolve_pit(pit, core, contact, master)).select(*DIM_CUSTOMER_COLUMNS)
     if existing is None:
@@ -317,9 +319,7 @@ def versioned_fact(
     since = None
     if existing is not None:
         since = existing.agg(F.max("valid_from")).first()[0]
-    versions = measure_versions(measures)
-    if since is not None:
-        versions = versions.where(F.col("valid_from") >= F.lit(since))
+    versions = since_watermark(measure_versions(measures), "valid_from", since)
     base = versions.join(
         line_link.select(F.col("l_order_lineitem_pk").alias("sales_key"), "h_order_pk", "h_product_pk"),
         "sales_key",

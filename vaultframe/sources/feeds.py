@@ -121,6 +121,20 @@ def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), FEED_SCHEMAS[name])
 
 
+def read_master_csv(spark: SparkSession, path: str, runs: list[datetime]) -> DataFrame:
+    """A static, headed CSV master list (customer_id, segment, vip_flag, manager_id)
+    delivered unchanged with every run in ``runs``, shaped like ``master_feed``.
+
+    Keys stay text as typed, so the lenient key match applies to them too.
+    """
+    csv_schema = T.StructType([f for f in MASTER_FEED.fields if f.name not in FILE_COLUMNS])
+    listing = spark.read.csv(path, schema=csv_schema, header=True)
+    if not runs:
+        return conform(listing.limit(0), MASTER_FEED)
+    stamped = listing.withColumn("extract_ts", F.explode(F.array(*[F.lit(r).cast("timestamp") for r in sorted(runs)])))
+    return conform(stamped.withColumn("arrived_at", F.col("extract_ts")), MASTER_FEED)
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The four landed feeds, as raw (not yet admitted) typed DataFrames."""
