@@ -1 +1 @@
-"""operators."""
+"""Temporal operators, vault loaders, marts and data checks over DataFrames."""

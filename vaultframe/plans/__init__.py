@@ -1 +1 @@
-"""plans."""
+"""Staging, the dependency-ordered build, loads, reports and feed-level queries."""

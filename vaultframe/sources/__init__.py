@@ -1 +1 @@
-"""sources."""
+"""Feed schemas, typed reads, file admission and the versioned table warehouse."""
