@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from vaultframe.llm.benchmark_overlap import benchmark_overlaps
 from vaultframe.llm.bpe import encode_documents
+from vaultframe.llm.fluency import corpus_scores
 from vaultframe.llm.line_dedup import drop_shared_lines
 from vaultframe.llm.near_duplicates import near_duplicate_groups
+from vaultframe.llm.nearest_vectors import nearest_vectors
 from vaultframe.llm.quality import learn_quality, quality_scores
 from vaultframe.llm.storage import stored, work_folder
 from vaultframe.llm.token_files import read_checksums, with_stream_start, write_token_files
+from vaultframe.llm.toxicity import learn_toxicity, toxic_spans
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +78,22 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
     model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))))
     return judged(quality_scores(docs, model), 0.3)
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the spans that caused it."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    tagger = learn_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
+    scores = toxic_spans(docs, tagger)
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five nearest vectors of every fiftieth embedding."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every document under the word-pair counts of the whole corpus."""
+    return corpus_scores(table(spark, tables_dir, "documents"), order=2)

@@ -72,10 +72,17 @@ def text_features(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     )
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_column: str, text_column: str) -> DataFrame:
-    """Text and label of at most `most` labelled documents, chosen by a hash of their id."""
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_column: str, text_column: str, balanced: bool = False) -> DataFrame:
+    """Text and label of at most `most` labelled documents, chosen by a hash of their id.
+
+    With `balanced`, each label has at most half of them.
+    """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    by_hash = (F.xxhash64("doc_id"), "doc_id")
+    if balanced:
+        chosen = known.where("label = 1").orderBy(*by_hash).limit(most // 2).unionByName(known.where("label = 0").orderBy(*by_hash).limit(most // 2))
+    else:
+        chosen = known.orderBy(*by_hash).limit(most)
     texts = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
