@@ -12,6 +12,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultframe.llm.storage import stored
+
 #: Notices that stand for a licence; other templates, each on one line, can be given instead.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -67,9 +69,17 @@ def own_licenses(files: DataFrame, templates: dict[str, str], threshold: float)
     """path, license and similarity of the files (path, text) with a line like a template."""
     vectors, rarity = template_vectors(templates)
     any_word = "(?i)" + "|".join(rf"(?<![a-z0-9]){w}(?![a-z0-9])" for w in telling_words(vectors, threshold))
-    lines = files.where(F.col("text").rlike(any_word)).select("path", F.explode(F.array_distinct(F.filter(F.split("text", "\n"), lambda x: x.rlike(any_word)))).alias("line"))
-    words = F.filter(F.split(F.lower("line"), SEPARATORS), lambda w: w != "")
-    terms = lines.select("path", "line", F.explode(words).alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("n"))
+
+    def words(line: Column) -> Column:
+        return F.filter(F.split(F.lower(line), SEPARATORS), lambda w: w != "")
+
+    def close(line: Column) -> Column:
+        """Whether the words in common can carry enough of some template's weight at all."""
+        shared = [sum((F.when(F.array_contains(words(line), w), v * v).otherwise(0.0) for w, v in sorted(vector.items())), F.lit(1e-9)) for vector in vectors.values()]
+        return F.greatest(*shared, F.lit(0.0)) >= threshold**2
+
+    lines = files.where(F.col("text").rlike(any_word)).select("path", F.explode(F.array_distinct(F.filter(F.split("text", "\n"), lambda x: x.rlike(any_word)))).alias("line")).where(close(F.col("line")))
+    terms = lines.select("path", "line", F.explode(words(F.col("line"))).alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("n"))
     # the constants are as many as the words of the templates
     idf = _constants(files, sorted(rarity.items()), ["word", "idf"])
     weighted = terms.join(F.broadcast(idf), "word", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(1 + math.log(len(templates)))))
@@ -97,7 +107,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, thres
     """
     kept = [c for c in files.columns if c not in (text_column, "license", "similarity", "found_in", "inherited")]
     rows = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text")).where("path is not null")
-    own = own_licenses(rows, templates, threshold)
+    own = stored(own_licenses(rows, templates, threshold), "own-licenses")
 
     givers = own.where(F.col("path").rlike(LICENSE_FILES)).groupBy(_folder(F.col("path")).alias("above")).agg(F.min(F.struct("path", "license", "similarity")).alias("given"))
     folders = rows.select(_folder(F.col("path")).alias("folder")).distinct()
