@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scenario import T1, T2, T3, T4, scenario_feeds
 from vaultframe.functions.hashing import hash_of
+from vaultframe.functions.times import instant
 from vaultframe.plans import loads
 from vaultframe.plans.build import TABLE_NAMES, VaultBuild
 from vaultframe.sources.feeds import admit
@@ -34,7 +35,7 @@ def _key(spark, value):
 
 def test_admission_rejects_replay_and_backdated(spark, feeds):
     admitted = admit(spark, feeds)
-    assert admitted.runs == (T1, T2, T3, T4)
+    assert admitted.runs == tuple(map(instant, (T1, T2, T3, T4)))
     rejected = admitted.decisions.where(~F.col("accepted")).collect()
     assert len(rejected) == 2 and all(r["feed"] == "customer_feed" for r in rejected)
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from vaultframe.operators import marts
 from vaultframe.plans import feed_queries, loads, reports
-from vaultframe.plans.build import LoadOptions, VaultBuild
+from vaultframe.plans.build import LoadOptions, VaultBuild, WarehouseStore
 from vaultframe.plans.staging import as_view
 from vaultframe.session import configure
-from vaultframe.sources.feeds import Admitted, admit, batch_admission as admission_decisions, read_feeds
+from vaultframe.sources.feeds import Admitted, admit, backdated_admission, batch_admission as admission_decisions, read_feeds
 from vaultframe.streaming.arrivals import load_arrivals as stream_load_arrivals
 from vaultframe.streaming.upsert import customer_current_upsert as stream_customer_upsert
 
@@ -33,10 +33,13 @@ def _build(spark: SparkSession, feeds_dir: str, options: LoadOptions | None = No
 
 def _table(name: str, options: LoadOptions | None = None):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return _build(spark, feeds_dir, options).result(name)
+        admitted = _admitted(spark, feeds_dir)
+        warehouse = loads.fresh_warehouse(spark, name.replace("_", "-"))
+        tag = loads.run_tag(admitted.runs[-1]) if admitted.runs else "0"
+        return VaultBuild(spark, admitted, store=WarehouseStore(warehouse, tag), options=options).table(name)
 
     job.__name__ = name
-    job.__doc__ = f"The ``{name}`` table after all admitted runs."
+    job.__doc__ = f"Store ``{name}`` and the tables that it needs in a new warehouse, from all admitted runs; returns the stored table."
     return job
 
 
@@ -86,14 +89,9 @@ dim_product = _table("dim_product")
 fct_sales = _table("fct_sales")
 
 
-def sat_order_core_no_watermark(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Order attribute history with the order-date watermark off."""
-    return _build(spark, feeds_dir, LoadOptions(order_watermark=False)).result("sat_order_core")
-
-
-def sat_lineitem_measures_no_watermark(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Line measure history with the ship-date watermark off."""
-    return _build(spark, feeds_dir, LoadOptions(line_watermark=False)).result("sat_order_lineitem_measures")
+# change histories without the business-date watermarks
+sat_order_core_no_watermark = _table("sat_order_core", LoadOptions(order_watermark=False))
+sat_lineitem_measures_no_watermark = _table("sat_order_lineitem_measures", LoadOptions(line_watermark=False))
 
 
 def bv_customer_master_sat_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -101,14 +99,16 @@ def bv_customer_master_sat_latest(spark: SparkSession, feeds_dir: str) -> DataFr
     from vaultframe.operators.vault import load_business_satellite_latest
 
     build = _build(spark, feeds_dir)
-    return load_business_satellite_latest(
+    versions = load_business_satellite_latest(
         spark, build.table("hub_customer"), build.admitted.master, list(build.batch_runs)
     )
+    return loads.fresh_warehouse(spark, "master-latest").append("bv_customer_master_sat_latest", versions, "0")
 
 
 def dim_date_sunday0(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Calendar with weekdays counted from Sunday 0 (the weekend test then flags Saturday only)."""
-    return marts.date_dimension(_build(spark, feeds_dir).table("sat_order_core"), "order_date", "sunday0")
+    calendar = marts.date_dimension(_build(spark, feeds_dir).table("sat_order_core"), "order_date", "sunday0")
+    return loads.fresh_warehouse(spark, "calendar").replace("dim_date_sunday0", calendar, "0")
 
 
 def fact_dropped_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -163,6 +163,7 @@ vault_check_not_null = _report(reports.vault_check_not_null)
 vault_check_relationship = _report(reports.vault_check_relationship)
 load_audit = _report(reports.load_audit)
 sales_by_month = _report(reports.sales_by_month)
+sales_restatements = _report(reports.sales_restatements)
 sales_by_segment_at_sale = _report(reports.sales_by_segment_at_sale)
 sales_by_current_segment = _report(reports.sales_by_current_segment)
 top_products_by_net = _report(reports.top_products_by_net)
@@ -179,6 +180,14 @@ customer_dimension_as_of = _report(reports.customer_dimension_as_of)
 # ------------------------------------------------------------- feed-level queries
 
 
+def late_versions_recovered(spark: SparkSession, feeds_dir: str, lookback_days: int = 90) -> DataFrame:
+    """Order and line versions that a lookback on the date watermarks saves from being dropped."""
+    admitted = _admitted(spark, feeds_dir)
+    return reports.late_versions_recovered(
+        VaultBuild(spark, admitted), VaultBuild(spark, admitted, options=LoadOptions(lookback_days=lookback_days))
+    )
+
+
 def _feed(fn):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
         return fn(_admitted(spark, feeds_dir))
@@ -220,6 +229,21 @@ def initial_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loads.initial_load(spark, read_feeds(spark, feeds_dir), warehouse)
 
 
+def backfill_rebuild(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Full refresh that takes in backdated extracts, with each table's row count before and after.
+
+    The business-date watermarks are off, so that backdated changes aren't dropped again.
+    """
+    configure(spark)
+    feeds = read_feeds(spark, feeds_dir)
+    warehouse = loads.fresh_warehouse(spark, "backfill")
+    options = LoadOptions(order_watermark=False, line_watermark=False)
+    # the counts of the first build are stored, since the refresh gives its tables up
+    before = warehouse.replace("counts_before", loads.initial_load(spark, feeds, warehouse, options), "0")
+    after = loads.initial_load(spark, feeds, warehouse, options, backdated_admission(feeds))
+    return before.withColumnRenamed("row_count", "rows_before").join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
 def incremental_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load all admitted runs but the last in one pass, then apply the last run
     incrementally; returns each table's row count after the increment."""

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultframe.functions.times import distinct_instants, latest_instant
 from vaultframe.functions.hashing import surrogate_key
 from vaultframe.operators.temporal import (
     after_watermark,
@@ -140,7 +141,7 @@ def dim_customer(
     key gets exactly one change row.
     """
     if existing is not None:
-        mark = existing.agg(F.max("load_ts")).first()[0]
+        mark = latest_instant(existing, "load_ts")
         if mark is not None:
             changed = after_watermark(pit, "as_of_ts", mark).select("hk_customer").distinct()
             pit = pit.join(changed, "hk_customer", "left_semi")
@@ -318,7 +319,7 @@ def versioned_fact(
     """
     since = None
     if existing is not None:
-        since = existing.agg(F.max("valid_from")).first()[0]
+        since = latest_instant(existing, "valid_from")
     versions = since_watermark(measure_versions(measures), "valid_from", since)
     base = versions.join(
         line_link.select(F.col("l_order_lineitem_pk").alias("sales_key"), "h_order_pk", "h_product_pk"),
@@ -331,7 +332,7 @@ def versioned_fact(
     with_order = asof_join(base, orders, ["h_order_pk"], "valid_from", "_order_ts", "inner", [F.desc("_order_hd")])
     # Only loads whose versions reach the fact move its greatest valid_from, so
     # only they end the reprocessing of earlier versions.
-    fact_runs = [r["valid_from"] for r in with_order.select("valid_from").distinct().collect()]
+    fact_runs = distinct_instants(with_order, "valid_from")
     schedule = write_schedule(fact_runs, batch_runs, since)
     links = order_link.select("h_order_pk", F.col("load_ts").alias("_link_ts"), "h_customer_pk")
     with_customer = asof_join(

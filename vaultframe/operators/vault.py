@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultframe.functions.times import distinct_instants, instant, latest_instant
 from vaultframe.functions.hashing import hashdiff as hashdiff_of
 from vaultframe.functions.parsing import parse_whole_number
 from vaultframe.operators.temporal import asof_join, interval_join, latest_per_key, validity_intervals
@@ -88,10 +89,12 @@ def load_link(
 @dataclass(frozen=True)
 class DateWatermark:
     """A business-date watermark: later runs keep rows dated on or after the
-    greatest date stored so far (``floor`` when nothing is stored)."""
+    greatest date stored so far, less ``lookback_days`` (``floor`` when nothing
+    is stored)."""
 
     column: str
     floor: date
+    lookback_days: int = 0
 
 
 def reduce_versions(staged: DataFrame, key: str, hashdiff: str, payload: Sequence[str]) -> DataFrame:
@@ -128,7 +131,8 @@ def run_watermarks(
     marks: list[tuple[datetime, date | None]] = []
     try:
         for run in runs:
-            mark = None if first else (stored_max if stored_max is not None else watermark.floor)
+            least = watermark.floor if stored_max is None else stored_max - timedelta(days=watermark.lookback_days)
+            mark = None if first else least
             marks.append((run, mark))
             rows = proj.where(F.col("load_ts") == F.lit(run))
             if mark is not None:
@@ -304,11 +308,11 @@ def load_business_satellite(
     list of runs, never a cross join. A candidate is stored the first time
     its customer shows a fingerprint (A→B→A stores two rows).
     """
-    runs = sorted(runs)
-    hub_runs = sorted(r["load_ts"] for r in hub.select("load_ts").distinct().collect())
+    runs = sorted(map(instant, runs))
+    hub_runs = distinct_instants(hub, "load_ts")
     mark = None
     if existing is not None:
-        mark = existing.agg(F.max("hub_load_ts")).first()[0]
+        mark = latest_instant(existing, "hub_load_ts")
     # Per run: the candidate mark, and which hub load runs it selects.
     candidate_runs: dict[datetime, list[datetime]] = {}
     for run in runs:
@@ -368,7 +372,7 @@ def load_business_satellite_latest(
     left the list). Evaluating just those points keeps the work in
     proportion to new customers plus master rows, not customers times runs.
     """
-    runs = sorted(runs)
+    runs = sorted(map(instant, runs))
     if not runs:
         return spark.createDataFrame([], _master_schema(spark))
     next_run = spark.createDataFrame(list(zip(runs[:-1], runs[1:])), "run timestamp, next_run timestamp")

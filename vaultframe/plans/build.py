@@ -17,6 +17,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultframe.functions.times import instant
 from vaultframe.operators import marts, vault
 from vaultframe.operators.vault import DateWatermark
 from vaultframe.plans import staging
@@ -77,10 +78,12 @@ WRITE_MODE = {t[0]: (t[1], t[2]) for t in TABLES}
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """Switches of the load: the two business-date watermarks can be turned off."""
+    """Switches of the load: the two business-date watermarks can be turned off,
+    or let through rows dated up to ``lookback_days`` behind the greatest date stored."""
 
     order_watermark: bool = True
     line_watermark: bool = True
+    lookback_days: int = 0
 
 
 class CheckpointStore:
@@ -127,7 +130,7 @@ class VaultBuild:
     ):
         self.spark = spark
         self.admitted = admitted
-        self.batch_runs = sorted(batch_runs if batch_runs is not None else admitted.runs)
+        self.batch_runs = sorted(map(instant, batch_runs if batch_runs is not None else admitted.runs))
         self.store = store or CheckpointStore(spark)
         self.options = options or LoadOptions()
         self._tables: dict[str, DataFrame] = {}
@@ -219,10 +222,10 @@ class VaultBuild:
         )
 
     def order_watermark(self) -> DateWatermark | None:
-        return DateWatermark("order_date", ORDER_DATE_FLOOR) if self.options.order_watermark else None
+        return DateWatermark("order_date", ORDER_DATE_FLOOR, self.options.lookback_days) if self.options.order_watermark else None
 
     def line_watermark(self) -> DateWatermark | None:
-        return DateWatermark("ship_date", SHIP_DATE_FLOOR) if self.options.line_watermark else None
+        return DateWatermark("ship_date", SHIP_DATE_FLOOR, self.options.lookback_days) if self.options.line_watermark else None
 
     def _sat_source(self, name: str):
         if name == "sat_order_core":

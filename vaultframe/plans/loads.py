@@ -16,9 +16,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultframe.functions.times import from_micros, instant, micros
 from vaultframe.operators.quality import union_all
 from vaultframe.plans.build import TABLE_NAMES, LoadOptions, VaultBuild, WarehouseStore
-from vaultframe.sources.feeds import Admitted, Feeds, admit, admit_files, delivered_files
+from vaultframe.sources.feeds import Admitted, Feeds, admit, delivered_files
 from vaultframe.sources.tables import Warehouse, checkpoint_root
 
 
@@ -27,7 +28,7 @@ class StaleLoadError(ValueError):
 
 
 def run_tag(ts: datetime) -> str:
-    return ts.strftime("%Y%m%dT%H%M%S%f")
+    return instant(ts).strftime("%Y%m%dT%H%M%S%f")
 
 
 def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -54,7 +55,7 @@ def apply_batch(
     ``tables`` limits the load to a prefix of the dependency order (used to
     stop a load part way).
     """
-    runs = sorted(runs)
+    runs = sorted(map(instant, runs))
     tag = run_tag(runs[-1])
     previous = last_tag(warehouse)
     if previous is not None and previous > tag:
@@ -66,6 +67,23 @@ def apply_batch(
     return out
 
 
+def replay_from(
+    spark: SparkSession, admitted: Admitted, warehouse: Warehouse, first: datetime, options: LoadOptions | None = None
+) -> list[datetime]:
+    """Apply the admitted runs from ``first`` on, one by one; returns them.
+
+    If later loads are stored already, as when a file of an older run lands
+    late, every table first goes back to its state before ``first``.
+    """
+    first = instant(first)
+    for name in TABLE_NAMES:
+        warehouse.forget_from(name, run_tag(first))
+    runs = [r for r in admitted.runs if r >= first]
+    for run in runs:
+        apply_batch(spark, admitted, warehouse, [run], options)
+    return runs
+
+
 def table_counts(warehouse: Warehouse, tables: list[str] | None = None) -> DataFrame:
     """(table_name, row_count) of the committed tables, computed by Spark."""
     parts = [
@@ -77,12 +95,19 @@ def table_counts(warehouse: Warehouse, tables: list[str] | None = None) -> DataF
 
 
 def initial_load(
-    spark: SparkSession, feeds: Feeds, warehouse: Warehouse, options: LoadOptions | None = None
+    spark: SparkSession,
+    feeds: Feeds,
+    warehouse: Warehouse,
+    options: LoadOptions | None = None,
+    decisions: DataFrame | None = None,
 ) -> DataFrame:
-    """Build every table from all admitted runs in one pass into an empty warehouse."""
-    if last_tag(warehouse) is not None:
-        raise ValueError("the initial load needs an empty warehouse; earlier history is not reused")
-    admitted = admit(spark, feeds)
+    """Build every table from all admitted runs in one pass, discarding any earlier history.
+
+    ``decisions`` replaces the usual admission rule (see ``admit``).
+    """
+    for name in TABLE_NAMES:
+        warehouse.forget_from(name)
+    admitted = admit(spark, feeds, decisions=decisions)
     if admitted.runs:
         apply_batch(spark, admitted, warehouse, list(admitted.runs), options)
     return table_counts(warehouse)
@@ -96,6 +121,7 @@ def incremental_load(
     options: LoadOptions | None = None,
 ) -> DataFrame:
     """Apply the admitted files of one run to the existing tables."""
+    run = instant(run)
     admitted = admit(spark, feeds, until=run)
     if run not in admitted.runs:
         raise ValueError(f"no accepted file carries the run {run}")
@@ -127,26 +153,20 @@ def scheduled_daily_load(
     row_count, accepted, applied``. Decisions only look at files that arrived
     earlier, so deciding day by day equals deciding over the whole stack.
     """
-    files = admit_files(delivered_files(feeds))
-    arrivals = sorted(r["d"] for r in files.select(F.to_date("arrived_at").alias("d")).distinct().collect())
-    decisions = files.collect()
-    log = []
-    previous_tick = None
+    arrivals = sorted(r["d"] for r in delivered_files(feeds).select(F.to_date("arrived_at").alias("d")).distinct().collect())
+    log: list[tuple] = []
+    seen: set[tuple] = set()
     for day in arrivals:
-        tick = datetime(day.year, day.month, day.day) + run_at
-        landed = [
-            r for r in decisions if r["arrived_at"] <= tick and (previous_tick is None or r["arrived_at"] > previous_tick)
-        ]
-        runs = sorted({r["extract_ts"] for r in landed if r["accepted"]})
-        applied = set()
-        for run in runs:
-            admitted = admit(spark, feeds, until=run)
-            if run in admitted.runs:
-                apply_batch(spark, admitted, warehouse, [run], options)
-                applied.add(run)
-        for r in landed:
-            log.append((tick, r["feed"], r["extract_ts"], r["arrived_at"], r["row_count"], r["accepted"], r["extract_ts"] in applied and r["accepted"]))
-        previous_tick = tick
+        tick = instant(datetime(day.year, day.month, day.day) + run_at)
+        landed = Feeds(*(feed.where(F.col("arrived_at") <= F.lit(tick)) for feed in feeds.by_name().values()))
+        admitted = admit(spark, landed)
+        rows = admitted.decisions.select("feed", micros("extract_ts"), micros("arrived_at"), "row_count", "accepted").collect()
+        new = [r for r in rows if (r.feed, r.extract_ts, r.arrived_at) not in seen]
+        seen |= {(r.feed, r.extract_ts, r.arrived_at) for r in new}
+        runs = [from_micros(r.extract_ts) for r in new if r.accepted]
+        if runs:
+            replay_from(spark, admitted, warehouse, min(runs), options)
+        log += [(tick, r.feed, from_micros(r.extract_ts), from_micros(r.arrived_at), r.row_count, r.accepted, r.accepted) for r in new]
     schema = (
         "tick timestamp, feed string, extract_ts timestamp, arrived_at timestamp, row_count bigint, "
         "accepted boolean, applied boolean"
@@ -169,6 +189,7 @@ def restart_after_stop(
     the same runs, and the rows in either but not both (0 when equal).
     """
     admitted = admit(spark, feeds)
+    stop_run = instant(stop_run)
     for run in admitted.runs:
         if run == stop_run:
             apply_batch(spark, admitted, warehouse, [run], options, TABLE_NAMES[:stop_after])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from vaultframe.operators.temporal import interval_join, latest_per_key, open_en
 from vaultframe.operators.marts import resolve_pit
 from vaultframe.plans.build import VaultBuild
 
-DEFAULT_AT_TS = datetime(2024, 3, 4, 12, 0, 0)
+DEFAULT_AT_TS = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
 DEFAULT_ON_DATE = date(2024, 3, 4)
 
 UNIQUE_KEYS = {
@@ -272,3 +272,52 @@ def customer_dimension_as_of(build: VaultBuild, on_date: date = DEFAULT_ON_DATE)
         .where((F.col("valid_from") <= d) & (d < F.col("valid_to")))
         .select("h_customer_pk", "customer_key", "valid_from", "market_segment", "account_balance", "business_segment", "vip_flag")
     )
+
+
+def sales_restatements(build: VaultBuild) -> DataFrame:
+    """How each load changed the net sales of every order month.
+
+    A version of the sales fact adds its net amount when it starts and takes
+    it away when it ends; both count in the month of the version's own order
+    date. Summed over all loads, a month's changes are its current net sales.
+    """
+    facts = build.table("fct_sales").select(
+        "sales_key", "valid_from", "valid_to", "is_current", "net_amount",
+        F.date_format("order_date_key", "yyyy-MM").alias("year_month"),
+    )
+    # one row per line: the start of its first version
+    firsts = facts.groupBy("sales_key").agg(F.min("valid_from").alias("_first"))
+    zero = F.lit(0).cast("decimal(26,4)")
+    started = facts.join(firsts, "sales_key").select(
+        F.col("valid_from").alias("changed_at"), "year_month", (F.col("valid_from") == F.col("_first")).cast("long").alias("new"),
+        (F.col("valid_from") != F.col("_first")).cast("long").alias("revised"), F.col("net_amount").alias("added"), zero.alias("removed"),
+    )
+    ended = facts.where(~F.col("is_current")).select(
+        F.col("valid_to").alias("changed_at"), "year_month", F.lit(0).cast("long").alias("new"), F.lit(0).cast("long").alias("revised"),
+        zero.alias("added"), F.col("net_amount").alias("removed"),
+    )
+    added, removed = (F.coalesce(F.sum(c), F.lit(0)).cast("decimal(36,4)") for c in ("added", "removed"))
+    return (
+        started.unionByName(ended)
+        .groupBy("changed_at", "year_month")
+        .agg(F.sum("new").alias("new_lines"), F.sum("revised").alias("revised_lines"), added.alias("net_added"), removed.alias("net_removed"))
+        .withColumn("net_change", (F.col("net_added") - F.col("net_removed")).cast("decimal(37,4)"))
+    )
+
+
+def late_versions_recovered(usual: VaultBuild, lenient: VaultBuild) -> DataFrame:
+    """Satellite versions that only the build with a lookback on its date watermarks stores."""
+    parts = []
+    for name, key, date_column in (
+        ("sat_order_core", "h_order_pk", "order_date"),
+        ("sat_order_lineitem_measures", "l_order_lineitem_pk", "ship_date"),
+    ):
+        same = [key, "record_source", "load_ts", "hashdiff"]
+        saved = lenient.table(name).join(usual.table(name).select(*same), same, "left_anti")
+        parts.append(
+            saved.select(
+                F.lit(name).alias("satellite"), F.col(key).alias("hash_key"), "record_source", "load_ts",
+                F.col(date_column).alias("business_date"), "hashdiff",
+            )
+        )
+    return union_all(parts)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultframe.functions.times import from_micros, instant, micros
+
 MONEY = T.DecimalType(12, 2)
 
 CUSTOMER_FEED = T.StructType(
@@ -244,14 +246,26 @@ def _accepted_rows(spark: SparkSession, feed_df: DataFrame, accepted: list[tuple
     return feed_df.join(files, FILE_COLUMNS, "left_semi")
 
 
-def admit(spark: SparkSession, feeds: Feeds, until: datetime | None = None) -> Admitted:
+def backdated_admission(feeds: Feeds) -> DataFrame:
+    """Decisions that take in backdated files: of each extract, the file that arrived first is applied."""
+    first = Window.partitionBy("feed", "extract_ts")
+    files = delivered_files(feeds).withColumn("accepted", F.col("arrived_at") == F.min("arrived_at").over(first))
+    return files.select("feed", "extract_ts", "arrived_at", "row_count", "accepted")
+
+
+def admit(
+    spark: SparkSession, feeds: Feeds, until: datetime | None = None, decisions: DataFrame | None = None
+) -> Admitted:
     """Decide admission and keep only the rows of accepted files.
 
     ``until`` optionally limits the history to runs with ``extract_ts`` at or
-    before it (used to load one run at a time).
+    before it (used to load one run at a time). ``decisions`` replaces the
+    usual admission rule, see ``batch_admission``.
     """
-    decisions = batch_admission(feeds)
-    rows = decisions.where("accepted").select("feed", "extract_ts", "arrived_at").collect()
+    decisions = batch_admission(feeds) if decisions is None else decisions
+    until = None if until is None else instant(until)
+    accepted = decisions.where("accepted").select("feed", micros("extract_ts"), micros("arrived_at")).collect()
+    rows = [{"feed": r[0], "extract_ts": from_micros(r[1]), "arrived_at": from_micros(r[2])} for r in accepted]
     per_feed: dict[str, list[tuple]] = {name: [] for name in FEED_SCHEMAS}
     runs = set()
     for r in rows:
@@ -269,17 +283,3 @@ def admit(spark: SparkSession, feeds: Feeds, until: datetime | None = None) -> A
         decisions=decisions,
         runs=tuple(sorted(runs)),
     )
-
-
-def restrict_to_runs(admitted: Admitted, runs: list[datetime]) -> Admitted:
-    """Keep only rows whose extract_ts is one of ``runs`` (a pushed-down filter)."""
-    run_set = sorted(set(runs))
-    keep = {n: df.where(F.col("extract_ts").isin(run_set)) for n, df in admitted.by_name().items()}
-    return Admitted(
-        customer=keep["customer_feed"],
-        order=keep["order_feed"],
-        line=keep["line_feed"],
-        master=keep["master_feed"],
-        decisions=admitted.decisions,
-        runs=tuple(r for r in admitted.runs if r in set(run_set)),
-    )

@@ -74,25 +74,33 @@ class _FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Create a new file; False when it already exists (another commit won)."""
+        """Create a new file; False when it already exists (another commit won).
+
+        The text is written under another name first and then renamed, so a
+        writer stopped part way leaves no half file. Loads of one warehouse
+        must not overlap: object stores can't refuse a rename to a name that
+        another load has just taken.
+        """
         p = self._path(path)
         if self._fs.exists(p):
             return False
-        out = self._fs.create(p, False)
+        part = self._path(f"{path}.{uuid.uuid4().hex}.part")
+        out = self._fs.create(part, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        return True
+        return bool(self._fs.rename(part, p))
 
 
 class Warehouse:
     """A folder of named tables, versioned by load tag, with atomic commits.
 
     Each table keeps a commit log: ``<table>/_log/<n>.json`` files, each
-    holding the table's full version list (one version per load tag; tags
-    sort in load order). A commit creates the next numbered file, which is
-    atomic on every file system, and readers take the highest number.
+    describing one version (one per load tag; tags sort in load order) by the
+    folders that it adds, or the versions that are given up. A commit creates
+    the next numbered file, so the log of a load has the same size however
+    long the history is.
     Reading ``before=tag`` gives the table as it stood before that load, so
     a load stopped at any point and rerun with the same tag starts from the
     same state and commits the same contents. The log files are small and
@@ -104,6 +112,7 @@ class Warehouse:
         self.spark = spark
         self._files = _FileSystem(spark, root.rstrip("/"))
         self.root = self._files.root.rstrip("/")
+        self._entries: dict[str, dict[int, dict]] = {}  # log files read so far; they never change
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -113,11 +122,17 @@ class Warehouse:
         return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def _versions(self, name: str) -> list[dict]:
-        entries = self._log_entries(name)
-        if not entries:
-            return []
-        text = self._files.read_text(f"{self._table_dir(name)}/{LOG_DIR}/{entries[-1]:010d}.json")
-        return json.loads(text)["versions"]
+        versions: list[dict] = []
+        known = self._entries.setdefault(name, {})
+        for number in self._log_entries(name):
+            if number not in known:
+                known[number] = json.loads(self._files.read_text(f"{self._table_dir(name)}/{LOG_DIR}/{number:010d}.json"))
+            entry = known[number]
+            versions = [v for v in versions if v["tag"] < entry["tag"]]
+            if "schema" in entry:
+                before = versions[-1]["parts"] if entry["adds"] and versions else []
+                versions.append({"tag": entry["tag"], "schema": entry["schema"], "parts": before + entry["parts"]})
+        return versions
 
     def _version(self, name: str, before: str | None) -> dict | None:
         versions = [v for v in self._versions(name) if before is None or v["tag"] < before]
@@ -139,31 +154,36 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*v["parts"])
 
-    def _commit(self, name: str, schema: T.StructType, tag: str, parts: list[str]) -> None:
+    def _log(self, name: str, entry: dict) -> None:
         entries = self._log_entries(name)
-        versions = [v for v in self._versions(name) if v["tag"] < tag]
-        versions.append({"tag": tag, "schema": schema.jsonValue(), "parts": parts})
         number = (entries[-1] + 1) if entries else 0
         path = f"{self._table_dir(name)}/{LOG_DIR}/{number:010d}.json"
-        if not self._files.create_text(path, json.dumps({"versions": versions})):
+        if not self._files.create_text(path, json.dumps(entry)):
             raise RuntimeError(f"concurrent commit to {name}; rerun the load")
 
+    def _commit(self, name: str, schema: T.StructType, tag: str, path: str, adds: bool) -> None:
+        """Log a version: the folder ``path``, after those of the version before if it ``adds`` to it."""
+        self._log(name, {"tag": tag, "schema": schema.jsonValue(), "parts": [path], "adds": adds})
+
+    def forget_from(self, name: str, tag: str = "") -> None:
+        """Give up the versions of ``tag`` and later loads (all, if empty); their files stay."""
+        if any(t >= tag for t in self.tags(name)):
+            self._log(name, {"tag": tag})
+
     def _write_dir(self, name: str, tag: str) -> str:
         return f"{self._table_dir(name)}/{tag}-{uuid.uuid4().hex[:8]}"
     def replace(self, name: str, df: DataFrame, tag: str) -> DataFrame:
         """Rebuild the table in full as version ``tag``."""
         path = self._write_dir(name, tag)
         df.write.mode("errorifexists").parquet(path)
-        self._commit(name, df.schema, tag, [path])
+        self._commit(name, df.schema, tag, path, adds=False)
         return self.table(name)
 
     def append(self, name: str, delta: DataFrame, tag: str) -> DataFrame:
         """Insert-only write: version ``tag`` is the previous version plus the delta."""
-        previous = self._version(name, tag)
         path = self._write_dir(name, tag)
         delta.write.mode("errorifexists").parquet(path)
-        parts = ([] if previous is None else list(previous["parts"])) + [path]
-        self._commit(name, delta.schema, tag, parts)
+        self._commit(name, delta.schema, tag, path, adds=True)
         return self.table(name)
 
     def merge_upsert(self, name: str, changes: DataFrame, keys: list[str], tag: str) -> DataFrame:

@@ -3,15 +3,16 @@
 The landing folder is read with Structured Streaming's file source; each
 micro-batch is handled by ``foreachBatch``:
 
-1. its files (rows sharing ``extract_ts, arrived_at``) are decided in
-   arrival order against every file seen before (the admission rule);
-2. the accepted rows are reduced to one per (c_custkey, source_system), the
-   row of the latest file, repeats in a file broken by the greatest contact
-   then core fingerprint;
-3. the table is upserted once (matched keys replaced, new keys inserted,
-   nothing deleted) and the file decisions are appended to a log.
-
-Both writes are versioned by the micro-batch's tag, so a batch replayed after
+1. its rows are added to a table of all landed rows, and its files (rows that
+   share ``extract_ts, arrived_at``) to a log; a file may come in several parts;
+2. the admission rule decides over all files of the log, by arrival time;
+3. the accepted rows and the stored rows of the same customers are reduced to
+   one per (c_custkey, source_system), the row of the latest file, repeats in
+   a file broken by the greatest contact then core fingerprint, and upserted;
+4. if a file that was handled out of order changes an earlier decision, the
+   table is built again from the accepted landed rows instead.
+
+All writes are versioned by the micro-batch's tag, so a batch replayed after
 a stop recomputes from the state before it and commits the same result; the
 stream checkpoint keeps a committed batch from running again.
 """
@@ -23,6 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultframe.functions.times import from_micros, micros
 from vaultframe.operators.temporal import latest_per_key
 from vaultframe.plans.feed_queries import SNAPSHOT_COLUMNS, customer_rows_with_fingerprints
 from vaultframe.sources.feeds import CUSTOMER_FEED, conform
@@ -30,6 +32,7 @@ from vaultframe.sources.tables import Warehouse
 
 CURRENT_TABLE = "customer_current"
 FILE_LOG = "customer_file_log"
+LANDED_TABLE = "customer_landed"
 KEYS = ["c_custkey", "source_system"]
 
 
@@ -49,32 +52,34 @@ def _decide(files: list[tuple[datetime, datetime]], seen_max: datetime | None) -
     return out
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row per customer and source system: that of the latest file."""
+    order = [F.desc("extract_ts"), F.desc("hd_customer_contact"), F.desc("hd_customer_core")]
+    return latest_per_key(customer_rows_with_fingerprints(rows.select(*SNAPSHOT_COLUMNS)), KEYS, order).select(*SNAPSHOT_COLUMNS)
+
+
 def apply_customer_files(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, tag: str) -> None:
-    """Admit the files of one micro-batch and upsert their accepted rows."""
-    files = [(r["extract_ts"], r["arrived_at"]) for r in batch.select("extract_ts", "arrived_at").distinct().collect()]
-    if not files:
+    """Admit the files of one micro-batch and bring the current table up to date."""
+    file_key = ["extract_ts", "arrived_at"]
+    new = [tuple(map(from_micros, r)) for r in batch.select(*map(micros, file_key)).distinct().collect()]
+    if not new:
         return
     log = warehouse.table(FILE_LOG, before=tag)
-    seen = set()
-    seen_max = None
-    if log is not None:
-        for r in log.select("extract_ts", "arrived_at").collect():
-            seen.add((r["extract_ts"], r["arrived_at"]))
-            seen_max = r["extract_ts"] if seen_max is None or r["extract_ts"] > seen_max else seen_max
-    new_files = [f for f in files if f not in seen]
-    decisions = _decide(new_files, seen_max)
-    accepted = [(e, a) for e, a, ok in decisions if ok]
-    if accepted:
-        keep = spark.createDataFrame(accepted, "extract_ts timestamp, arrived_at timestamp")
-        rows = batch.join(F.broadcast(keep), ["extract_ts", "arrived_at"], "left_semi")
-        versions = latest_per_key(
-            customer_rows_with_fingerprints(rows),
-            KEYS,
-            [F.desc("extract_ts"), F.desc("hd_customer_contact"), F.desc("hd_customer_core")],
-        ).select(*SNAPSHOT_COLUMNS)
-        warehouse.merge_upsert(CURRENT_TABLE, versions, KEYS, tag)
+    rows = [] if log is None else log.select(*map(micros, file_key), "accepted").collect()
+    before = {(from_micros(r[0]), from_micros(r[1])): r[2] for r in rows}
+    decisions = _decide(sorted({*before, *new}), None)
+    landed = warehouse.append(LANDED_TABLE, batch, tag)
     decided = spark.createDataFrame(decisions, "extract_ts timestamp, arrived_at timestamp, accepted boolean")
-    warehouse.append(FILE_LOG, decided, tag)
+    accepted = decided.where("accepted").select(*file_key)
+    if any(before.get((e, a), ok) != ok for e, a, ok in decisions):
+        warehouse.replace(CURRENT_TABLE, _latest(landed.join(accepted, file_key, "left_semi")), tag)
+    else:
+        rows = batch.join(accepted, file_key, "left_semi").select(*SNAPSHOT_COLUMNS)
+        current = warehouse.table(CURRENT_TABLE, before=tag)
+        if current is not None:
+            rows = rows.unionByName(current.join(rows.select(*KEYS).distinct(), KEYS, "left_semi"))
+        warehouse.merge_upsert(CURRENT_TABLE, _latest(rows), KEYS, tag)
+    warehouse.replace(FILE_LOG, decided, tag)
 
 
 def customer_current_upsert(
