@@ -18,7 +18,7 @@ from vaultframe.llm.text_arrays import NOT_ALPHANUMERIC, Words, find_words, ragg
 
 #: Bytes of benchmark text sent to every task at once.
 BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 OVERLAPS = "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<long>"
 
 

@@ -58,7 +58,7 @@ class WordEncoder:
                 symbols = symbols[:-1] + chr(_LAST + ord(symbols[-1]))
             self.automaton.add_word(symbols or token, (number, len(symbols or token)))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.edge = cache(self._edge)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -146,7 +146,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer_path)
         for batch in batches:
-            for first, end, content, offsets in text_slices(batch.column(1), 4 << 20):
+            for first, end, content, offsets in text_slices(batch.column(1)):
                 data = content.tobytes()
                 texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
                 ids = list(codec.encode(texts))

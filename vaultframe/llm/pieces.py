@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -41,7 +41,7 @@ def _lower_case() -> np.ndarray:
     return np.fromiter((ord(x) if len(x) == 1 else c for c, x in enumerate(lower)), np.uint32, 0x110000)
 
 
-@cache
+@lru_cache(1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     both = []
     for base in (_BASE, _BASE_INVERSE):
@@ -131,7 +131,7 @@ def hash_pieces(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 class PieceTable:
     """Token ids of every piece met so far, as sorted arrays; starts anew when `most` are held."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self._clear()
 
