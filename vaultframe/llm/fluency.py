@@ -84,10 +84,12 @@ def corpus_scores(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_cou
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         grams, doc = _grams(group, order)
-        keys, _ = _distinct(grams)
+        keys, which = np.unique(np.concatenate(grams), return_inverse=True)
         answers = answers.sort_by("bucket")
         totals = answers["totals"].combine_chunks().flatten().to_numpy() if answers.num_rows else np.zeros(0)
-        counts = [np.append(totals, 0)[np.where(g == 0, len(totals), np.searchsorted(keys, g))] for g in grams]
+        if len(keys) and keys[0] == 0:  # stands for no n-gram, so it was not asked for
+            totals = np.concatenate([[0], totals])
+        counts = np.split(totals[which], order)
         known, plain = np.zeros(len(doc)), np.ones(len(doc), dtype=bool)
         for size in range(order, 1, -1):
             # the n-gram without its last word ends at the word before
