@@ -54,7 +54,8 @@ def _inputs(spark, feeds_dir):
         key = _parse(r["customer_id"])
         if key is not None:
             masters.setdefault((r["extract_ts"], key), []).append((r["segment"], r["vip_flag"], r["manager_id"]))
-    return build, admitted.runs, hub, masters
+    runs = [run.replace(tzinfo=None) for run in admitted.runs]  # collected timestamps carry no zone
+    return build, runs, hub, masters
 
 
 def _simulate_master_sat(runs, hub, masters, latest: bool):

@@ -99,9 +99,7 @@ def bv_customer_master_sat_latest(spark: SparkSession, feeds_dir: str) -> DataFr
     from vaultframe.operators.vault import load_business_satellite_latest
 
     build = _build(spark, feeds_dir)
-    versions = load_business_satellite_latest(
-        spark, build.table("hub_customer"), build.admitted.master, list(build.batch_runs)
-    )
+    versions = load_business_satellite_latest(build.table("hub_customer"), build.master_lists())
     return loads.fresh_warehouse(spark, "master-latest").append("bv_customer_master_sat_latest", versions, "0")
 
 

@@ -16,7 +16,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultframe.functions.times import distinct_instants, instant, latest_instant
+from vaultframe.functions.times import distinct_instants, from_micros
 from vaultframe.functions.hashing import hashdiff as hashdiff_of
 from vaultframe.functions.parsing import parse_whole_number
 from vaultframe.operators.temporal import asof_join, interval_join, latest_per_key, validity_intervals
@@ -111,39 +111,46 @@ def run_watermarks(
     key: str,
     hashdiff: str,
     watermark: DateWatermark,
-    runs: Sequence[datetime],
     existing: DataFrame | None,
 ) -> list[tuple[datetime, date | None]]:
-    """The watermark each run of the batch applies (None: the run is unfiltered).
+    """The watermark that each run with staged rows applies (None: the run is unfiltered).
 
-    The mark of a run depends on what the runs before it stored, so the
-    runs are walked in order; each step is one aggregate over that run's
-    rows and returns one date to the driver. A winner that is not stored
-    repeats the latest stored version, and so its date, which lets the
+    The mark of a run depends on what the runs before it stored. One pass notes for
+    every row the greatest date among the rows that would win against it: the row wins
+    once the mark has passed that date. What comes back is a row per run and such date,
+    so its size follows the calendar, and the runs are walked over that. A winner that is
+    not stored repeats the latest stored version, and so its date, which lets the
     greatest stored date advance from the winners alone.
     """
     col = watermark.column
-    if existing is None:
-        stored_max, first = None, True
-    else:
-        stored_max, first = existing.agg(F.max(col)).first()[0], False
-    proj = staged.select(key, "record_source", "load_ts", hashdiff, col).persist()
+    better = Window.partitionBy(key, "record_source", "load_ts").orderBy(F.desc(hashdiff))
+    above = better.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = staged.select(
+        F.unix_micros("load_ts").alias("run"),
+        F.col(col).alias("own"),
+        F.max(col).over(above).alias("beaten_by"),
+        (F.row_number().over(better) == 1).alias("best"),
+    )
+    by_run: dict[int, list] = {}
+    for run, beaten_by, best, own in ranked.groupBy("run", "beaten_by", "best").agg(F.max("own")).collect():
+        by_run.setdefault(run, []).append((own, beaten_by, best))
+
+    stored_max, stored_rows = (None, 0) if existing is None else existing.agg(F.max(col), F.count(F.lit(1))).first()
+    first = stored_rows == 0
     marks: list[tuple[datetime, date | None]] = []
-    try:
-        for run in runs:
-            least = watermark.floor if stored_max is None else stored_max - timedelta(days=watermark.lookback_days)
-            mark = None if first else least
-            marks.append((run, mark))
-            rows = proj.where(F.col("load_ts") == F.lit(run))
-            if mark is not None:
-                rows = rows.where(F.col(col) >= F.lit(mark))
-            winners = rows.groupBy(key, "record_source").agg(F.max(F.struct(hashdiff, col)).alias("_w"))
-            run_max = winners.agg(F.max(f"_w.{col}")).first()[0]
-            if run_max is not None and (stored_max is None or run_max > stored_max):
-                stored_max = run_max
-            first = False
-    finally:
-        proj.unpersist()
+    for run in sorted(by_run):
+        if first:
+            mark = None
+            dates = [own for own, _, best in by_run[run] if best and own is not None]
+        else:
+            mark = watermark.floor if stored_max is None else stored_max - timedelta(days=watermark.lookback_days)
+            dates = [
+                own for own, beaten_by, _ in by_run[run]
+                if own is not None and own >= mark and (beaten_by is None or beaten_by < mark)
+            ]
+        marks.append((from_micros(run), mark))
+        stored_max = max([*dates, *([] if stored_max is None else [stored_max])], default=None)
+        first = False
     return marks
 
 
@@ -204,22 +211,21 @@ def load_satellite(
     columns: Sequence[str],
     existing: DataFrame | None = None,
     watermark: DateWatermark | None = None,
-    runs: Sequence[datetime] | None = None,
-    spark: SparkSession | None = None,
     marks: list[tuple[datetime, date | None]] | None = None,
 ) -> DataFrame:
     """Versions that differ from the latest stored one per (key, record_source).
 
-    With a ``watermark``, ``runs`` must list the batch's runs in order: the
-    first run ever keeps all rows, every later run only rows dated on or
-    after the greatest date stored before it; the others are dropped.
+    With a ``watermark``, the first run ever keeps all rows, every later run only
+    rows dated on or after the greatest date stored before it; the others are dropped.
     ``marks`` may pass the per-run marks when they are already known.
     """
     rows = staged
     if watermark is not None:
         if marks is None:
-            marks = run_watermarks(staged, key, hashdiff, watermark, runs or [], existing)
-        rows, _ = split_by_watermark(spark or staged.sparkSession, staged, watermark, marks)
+            marks = run_watermarks(staged, key, hashdiff, watermark, existing)
+        rows, _ = split_by_watermark(staged.sparkSession, staged, watermark, marks)
+    # one shuffle serves both the choice within a run and the comparison between runs
+    rows = rows.select(key, "record_source", "load_ts", hashdiff, *payload).repartition(key, "record_source")
     versions = reduce_versions(rows, key, hashdiff, payload)
     stored = changed_vs_latest(versions, [key, "record_source"], hashdiff, existing)
     if hashdiff != "hashdiff":
@@ -245,10 +251,10 @@ MASTER_COLUMNS = [
 
 
 def master_list(master: DataFrame) -> DataFrame:
-    """Master rows with the hand-typed key parsed leniently (``run``, ``bk``)."""
+    """Master rows with the hand-typed key parsed leniently (``list_run``, ``bk``)."""
     parsed = parse_whole_number("customer_id")
     return master.select(
-        F.col("extract_ts").alias("run"),
+        F.col("extract_ts").alias("list_run"),
         parsed.try_cast("bigint").alias("bk"),
         "segment",
         "vip_flag",
@@ -265,13 +271,49 @@ def _with_master_values(df: DataFrame) -> DataFrame:
     return out.withColumn("hashdiff", hashdiff_of(["segment", "vip_flag", "manager_id"], F.lit(MASTER_SOURCE)))
 
 
-def _match_master(candidates: DataFrame, masters: DataFrame) -> DataFrame:
-    """Candidates (h_customer_pk, bk, run, hub_load_ts) with their best master match.
+def _master_points(hub: DataFrame, master: DataFrame, since: datetime | None, until_next_load: bool) -> DataFrame:
+    """Customers with their master values at every run where these can change.
 
-    Several master rows for one customer and run: the greatest fingerprint wins.
+    That is the run that brought the customer, each later run whose list names it, and the
+    list after such a run, which may no longer name it. So the work follows the number of
+    customers and master rows, not customers times runs. A run without a list of its own
+    keeps the earlier one. Of several master rows for one customer, the greatest
+    fingerprint wins. ``until_next_load`` ends a customer's points at the next run that
+    brought new customers; ``since`` leaves out earlier runs.
     """
-    joined = candidates.join(masters, ["run", "bk"], "left")
-    valued = _with_master_values(joined)
+    spark = hub.sparkSession
+    lists, loads = distinct_instants(master, "extract_ts"), distinct_instants(hub, "load_ts")
+    spans = [
+        (
+            load,
+            max((x for x in lists if x <= load), default=None),
+            following if until_next_load else None,
+        )
+        for load, following in zip(loads, [*loads[1:], None])
+    ]
+    span = spark.createDataFrame(spans, "hub_load_ts timestamp, first_list timestamp, until timestamp")
+    next_list = spark.createDataFrame(list(zip(lists, [*lists[1:], None])), "list_run timestamp, next_run timestamp")
+    customers = hub.select(
+        "h_customer_pk", F.col("bk_customer_id").alias("bk"), F.col("load_ts").alias("hub_load_ts")
+    ).join(_small(span, len(spans)), "hub_load_ts")
+    masters = master_list(master)
+
+    in_span = lambda run: F.col("until").isNull() | (F.col(run) <= F.col("until"))
+    named = masters.select("list_run", "bk").distinct().join(_small(next_list, len(lists)), "list_run")
+    later = (
+        customers.join(named, "bk")
+        .where((F.col("list_run") >= F.coalesce("first_list", "hub_load_ts")) & in_span("list_run"))
+        .withColumn("run", F.explode(F.array("list_run", "next_run")))
+        .where((F.col("run") > F.col("hub_load_ts")) & in_span("run"))
+        .select("h_customer_pk", "bk", "hub_load_ts", "run", F.col("run").alias("list_run"))
+        .distinct()
+    )
+    points = customers.select(
+        "h_customer_pk", "bk", "hub_load_ts", F.col("hub_load_ts").alias("run"), F.col("first_list").alias("list_run")
+    ).unionByName(later)
+    if since is not None:
+        points = points.where(F.col("run") >= F.lit(since))
+    valued = _with_master_values(points.join(masters, ["list_run", "bk"], "left"))
     return latest_per_key(valued, ["h_customer_pk", "run"], [F.desc("hashdiff")])
 
 
@@ -290,135 +332,33 @@ def _master_rows(df: DataFrame) -> DataFrame:
 
 
 def load_business_satellite(
-    spark: SparkSession,
-    hub: DataFrame,
-    master: DataFrame,
-    runs: Sequence[datetime],
-    existing: DataFrame | None = None,
+    hub: DataFrame, master: DataFrame, since: datetime | None = None, existing: DataFrame | None = None
 ) -> DataFrame:
     """Master attributes (or defaults) per customer; a fingerprint is stored once.
 
     ``hub`` is the customer hub as stored after the batch (``bk_customer_id,
-    h_customer_pk, load_ts``) and ``master`` the admitted master rows of the
-    batch. In a run the candidates are the hub rows loaded at or after the
-    greatest ``hub_load_ts`` stored so far. That mark is always the latest
-    earlier run that brought new customers (new customers are always
-    stored), so each hub row is a candidate in its own run and in the runs
-    up to the next run with new customers: an explode over a short, known
-    list of runs, never a cross join. A candidate is stored the first time
-    its customer shows a fingerprint (A→B→A stores two rows).
+    h_customer_pk, load_ts``) and ``master`` all admitted master rows up to the end of
+    the batch, which starts at ``since``. In a run the candidates are the hub rows loaded
+    at or after the greatest ``hub_load_ts`` stored so far. That mark is always the latest
+    earlier run that brought new customers (new customers are always stored), so each hub
+    row is a candidate from its own run up to the next run with new customers. A candidate
+    is stored the first time its customer shows a fingerprint (A→B→A stores two rows).
     """
-    runs = sorted(map(instant, runs))
-    hub_runs = distinct_instants(hub, "load_ts")
-    mark = None
-    if existing is not None:
-        mark = latest_instant(existing, "hub_load_ts")
-    # Per run: the candidate mark, and which hub load runs it selects.
-    candidate_runs: dict[datetime, list[datetime]] = {}
-    for run in runs:
-        for h in hub_runs:
-            if h <= run and (mark is None or h >= mark):
-                candidate_runs.setdefault(h, []).append(run)
-        new_here = [h for h in hub_runs if h == run]
-        if new_here:
-            mark = run
-        elif mark is None:
-            earlier = [h for h in hub_runs if h <= run]
-            mark = earlier[-1] if earlier else None
-    if not candidate_runs:
-        return spark.createDataFrame([], existing.schema if existing is not None else _master_schema(spark))
-    plan = spark.createDataFrame(sorted(candidate_runs.items()), "hub_load_ts timestamp, runs array<timestamp>")
-    candidates = (
-        hub.select("h_customer_pk", F.col("bk_customer_id").alias("bk"), F.col("load_ts").alias("hub_load_ts"))
-        .join(_small(plan, len(candidate_runs)), "hub_load_ts", "inner")
-        .select("h_customer_pk", "bk", "hub_load_ts", F.explode("runs").alias("run"))
-    )
-    valued = _match_master(candidates, master_list(master))
-    first_seen = valued.groupBy("h_customer_pk", "hashdiff").agg(
-        F.min(F.struct("run", "hub_load_ts", "segment", "vip_flag", "manager_id")).alias("_f")
-    )
-    rows = first_seen.select(
-        "h_customer_pk",
-        "hashdiff",
-        F.col("_f.run").alias("run"),
-        F.col("_f.hub_load_ts").alias("hub_load_ts"),
-        F.col("_f.segment").alias("segment"),
-        F.col("_f.vip_flag").alias("vip_flag"),
-        F.col("_f.manager_id").alias("manager_id"),
-    )
+    valued = _master_points(hub, master, since if existing is not None else None, until_next_load=True)
+    values = ["run", "hub_load_ts", "segment", "vip_flag", "manager_id"]
+    first_seen = valued.groupBy("h_customer_pk", "hashdiff").agg(F.min(F.struct(*values)).alias("_f"))
+    rows = first_seen.select("h_customer_pk", "hashdiff", *[F.col(f"_f.{v}").alias(v) for v in values])
     if existing is not None:
         rows = rows.join(existing.select("h_customer_pk", "hashdiff"), ["h_customer_pk", "hashdiff"], "left_anti")
     return _master_rows(rows)
 
 
-def _master_schema(spark: SparkSession):
-    return (
-        "h_customer_pk string, segment string, vip_flag boolean, manager_id int, record_source string, "
-        "effective_from timestamp, load_ts timestamp, hub_load_ts timestamp, hashdiff string"
-    )
-
-
-def load_business_satellite_latest(
-    spark: SparkSession,
-    hub: DataFrame,
-    master: DataFrame,
-    runs: Sequence[datetime],
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """Variant that re-checks every stored customer each run against its latest version.
-
-    A customer's value can only change at its first run, at a run where the
-    master list names it, or at the run right after such a run (the name
-    left the list). Evaluating just those points keeps the work in
-    proportion to new customers plus master rows, not customers times runs.
-    """
-    runs = sorted(map(instant, runs))
-    if not runs:
-        return spark.createDataFrame([], _master_schema(spark))
-    next_run = spark.createDataFrame(list(zip(runs[:-1], runs[1:])), "run timestamp, next_run timestamp")
-    hub_rows = hub.select("h_customer_pk", F.col("bk_customer_id").alias("bk"), F.col("load_ts").alias("hub_load_ts"))
-    batch_start = runs[0]
-    masters = master_list(master)
-    matched = masters.join(hub_rows, "bk", "inner").where(F.col("run") >= F.col("hub_load_ts"))
-    match_points = matched.select("h_customer_pk", "bk", "hub_load_ts", "run")
-    left_list = (
-        match_points.join(_small(next_run, len(runs)), "run", "inner")
-        .select("h_customer_pk", "bk", "hub_load_ts", F.col("next_run").alias("run"))
-    )
-    new_points = hub_rows.where(F.col("hub_load_ts") >= F.lit(batch_start)).select(
-        "h_customer_pk", "bk", "hub_load_ts", F.col("hub_load_ts").alias("run")
-    )
-    points = match_points.unionByName(left_list).unionByName(new_points)
-    prev_latest = None
-    if existing is not None:
-        latest = existing.groupBy("h_customer_pk").agg(
-            F.max_by("hashdiff", "load_ts").alias("_prev_latest"),
-            F.max_by("segment", "load_ts").alias("_prev_segment"),
-            F.max_by("vip_flag", "load_ts").alias("_prev_vip"),
-            F.max_by("manager_id", "load_ts").alias("_prev_manager"),
-        )
-        is_default = (
-            (F.col("_prev_segment") == MASTER_DEFAULTS["segment"])
-            & (F.col("_prev_vip") == F.lit(MASTER_DEFAULTS["vip_flag"]))
-            & (F.col("_prev_manager") == MASTER_DEFAULTS["manager_id"])
-        )
-        carried = (
-            latest.where(~is_default)
-            .join(hub_rows, "h_customer_pk", "inner")
-            .select("h_customer_pk", "bk", "hub_load_ts", F.lit(batch_start).cast("timestamp").alias("run"))
-        )
-        points = points.unionByName(carried)
-        prev_latest = latest.select("h_customer_pk", "_prev_latest")
-    points = points.where(F.col("run") >= F.lit(batch_start)).dropDuplicates(["h_customer_pk", "run"])
-    valued = _match_master(points, masters)
-    w = Window.partitionBy("h_customer_pk").orderBy("run")
-    valued = valued.withColumn("_prev", F.lag("hashdiff").over(w))
-    if prev_latest is not None:
-        valued = valued.join(prev_latest, "h_customer_pk", "left").withColumn(
-            "_prev", F.coalesce(F.col("_prev"), F.col("_prev_latest"))
-        )
-    stored = valued.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hashdiff")))
-    return _master_rows(stored)
+def load_business_satellite_latest(hub: DataFrame, master: DataFrame) -> DataFrame:
+    """Variant over the whole history that re-checks every customer each run against its latest version."""
+    valued = _master_points(hub, master, None, until_next_load=False)
+    before = F.lag("hashdiff").over(Window.partitionBy("h_customer_pk").orderBy("run"))
+    changed = valued.withColumn("_prev", before).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hashdiff")))
+    return _master_rows(changed)
 
 
 # ---------------------------------------------------------------- effectivity and PIT

@@ -152,6 +152,11 @@ class VaultBuild:
     def stg_lineitem(self) -> DataFrame:
         return staging.stg_lineitem(self._batch["line_feed"])
 
+    def master_lists(self) -> DataFrame:
+        """Master rows up to the end of the batch; a run without a list of its own needs the one before."""
+        master = self.admitted.master
+        return master.where(F.col("extract_ts") <= F.lit(self.batch_runs[-1])) if self.batch_runs else master
+
     def existing(self, name: str) -> DataFrame | None:
         return self.store.existing(name)
 
@@ -239,7 +244,7 @@ class VaultBuild:
             staged, hk, wm = self._sat_source(name)
             self._tables[key] = (
                 None if wm is None
-                else vault.run_watermarks(staged, hk, "hashdiff", wm, self.batch_runs, self.existing(name))
+                else vault.run_watermarks(staged, hk, "hashdiff", wm, self.existing(name))
             )
         return self._tables[key]
 
@@ -254,21 +259,21 @@ class VaultBuild:
     def _build_sat_order_core(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_orders(), "h_order_pk", staging.ORDER_PAYLOAD, "hashdiff", SAT_ORDER_CORE_COLUMNS,
-            self.existing("sat_order_core"), self.order_watermark(), self.batch_runs, self.spark,
+            self.existing("sat_order_core"), self.order_watermark(),
             self.watermarks("sat_order_core"),
         )
 
     def _build_sat_order_lineitem_measures(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_lineitem(), "l_order_lineitem_pk", staging.LINE_PAYLOAD, "hashdiff", SAT_LINE_MEASURES_COLUMNS,
-            self.existing("sat_order_lineitem_measures"), self.line_watermark(), self.batch_runs, self.spark,
+            self.existing("sat_order_lineitem_measures"), self.line_watermark(),
             self.watermarks("sat_order_lineitem_measures"),
         )
 
     # business vault
     def _build_bv_customer_master_sat(self) -> DataFrame:
         return vault.load_business_satellite(
-            self.spark, self.table("hub_customer"), self._batch["master_feed"], self.batch_runs,
+            self.table("hub_customer"), self.master_lists(), self.batch_runs[0] if self.batch_runs else None,
             self.existing("bv_customer_master_sat"),
         )
 
