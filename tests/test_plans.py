@@ -6,6 +6,8 @@ import io
 import pytest
 
 from vaultframe import jobs
+from vaultframe.plans.build import TABLE_NAMES, VaultBuild
+from vaultframe.sources.feeds import admit, read_feeds
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
 
@@ -40,14 +42,21 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
+def _result(spark, feeds_dir, name):
+    """The job's result; for a table, the plan that makes it rather than the stored files."""
+    if name in TABLE_NAMES:
+        return VaultBuild(spark, admit(spark, read_feeds(spark, feeds_dir))).result(name)
+    return getattr(jobs, name)(spark, feeds_dir)
+
+
 @pytest.mark.parametrize("name", CHECKED)
 def test_plan_has_no_banned_operators(spark, data_root, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    plan = _plan(_result(spark, f"{data_root}/sf0.001", name))
     found = [op for op in BANNED if op in plan]
     assert not found, f"{name}: {found}"
 
 
 def test_feed_scan_reads_only_needed_columns(spark, data_root):
-    plan = _plan(jobs.hub_customer(spark, f"{data_root}/sf0.001"))
+    plan = _plan(_result(spark, f"{data_root}/sf0.001", "hub_customer"))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "c_custkey" in line]
     assert scan and "c_comment" not in scan[0] and "c_address" not in scan[0]

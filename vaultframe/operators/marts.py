@@ -14,6 +14,7 @@ from vaultframe.operators.temporal import (
     after_watermark,
     asof_join,
     first_successor,
+    interval_join,
     latest_per_key,
     open_end_date,
     open_end_ts,
@@ -21,6 +22,7 @@ from vaultframe.operators.temporal import (
     validity_intervals,
 )
 from vaultframe.operators.vault import MAX_BROADCAST_RUNS
+from vaultframe.sources.tables import checkpoint_root, work_table
 
 # ---------------------------------------------------------------- customer dimension
 
@@ -330,6 +332,9 @@ def versioned_fact(
         "h_order_pk", F.col("load_ts").alias("_order_ts"), "order_date", F.col("hashdiff").alias("_order_hd")
     )
     with_order = asof_join(base, orders, ["h_order_pk"], "valid_from", "_order_ts", "inner", [F.desc("_order_hd")])
+    # The largest join runs once: both the list of loads and the rows below read its result.
+    checkpoint_root(spark)
+    with_order = with_order.checkpoint()
     # Only loads whose versions reach the fact move its greatest valid_from, so
     # only they end the reprocessing of earlier versions.
     fact_runs = distinct_instants(with_order, "valid_from")
@@ -352,7 +357,9 @@ def versioned_fact(
         ),
     )
     pit = pit_customer.select(F.col("hk_customer").alias("h_customer_pk"), F.col("as_of_ts").alias("_pit_ts"))
-    with_dim = asof_join(timed, pit, ["h_customer_pk"], "_probe_ts", "_pit_ts", "left")
+    # Guest orders share one customer key and large accounts hold many lines: the join must be able to split them.
+    pit = work_table(validity_intervals(pit, ["h_customer_pk"], "_pit_ts", "_pit_to", None), "customer-intervals")
+    with_dim = interval_join(timed, pit, ["h_customer_pk"], "_probe_ts", "_pit_ts", "_pit_to", "left")
     products = dim_product.select("h_product_pk", "product_key")
     calendar = F.broadcast(dim_date.select(F.col("date_key").alias("order_date"), F.col("date_key").alias("order_date_key")))
     rows = (

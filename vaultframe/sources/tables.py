@@ -50,6 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def work_table(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as Parquet below the checkpoint folder and read them back.
+
+    A join that reads them shuffles both of its sides plainly, so adaptive execution can
+    split a hot key; a window right below a join would prevent that.
+    """
+    path = f"{checkpoint_root(rows.sparkSession).rstrip('/')}/vaultframe-{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class _FileSystem:
     """Small-file access through Hadoop's FileSystem API, for any scheme Spark can write."""
 

@@ -5,7 +5,7 @@ WITH cand AS (
 vals AS (
   SELECT c.h_customer_pk, c.hub_load_ts, c.run,
          coalesce(m.segment, 'UNKNOWN') AS segment, coalesce(m.vip_flag, false) AS vip_flag, coalesce(m.manager_id, -1) AS manager_id
-  FROM cand c LEFT JOIN master_list m ON m.run = c.run AND m.bk = c.bk),
+  FROM cand c LEFT JOIN master_list m ON m.bk = c.bk AND m.run = (SELECT max(extract_ts) FROM acc_master WHERE extract_ts <= c.run)),
 best AS (
   SELECT *, sha256(segment || '|' || CAST(vip_flag AS VARCHAR) || '|' || CAST(manager_id AS VARCHAR) || '|SEED:CUSTOMER_MASTER') AS hashdiff
   FROM vals QUALIFY row_number() OVER (PARTITION BY h_customer_pk, run ORDER BY hashdiff DESC) = 1)

@@ -18,13 +18,14 @@ master_list AS (
   SELECT extract_ts AS run, TRY_CAST(TRY_CAST(trim(customer_id) AS DECIMAL(38, 0)) AS BIGINT) AS bk, segment, vip_flag, manager_id
   FROM acc_master WHERE regexp_full_match(trim(customer_id), '[+-]?[0-9]+')),
 bv_candidates AS (
-  SELECT h.h_customer_pk, h.bk_customer_id AS bk, h.load_ts AS hub_load_ts, r.run
-  FROM hub_c h JOIN (SELECT run, (SELECT max(load_ts) FROM hub_c WHERE load_ts < run) AS mark FROM all_runs) r
+  SELECT h.h_customer_pk, h.bk_customer_id AS bk, h.load_ts AS hub_load_ts, r.run, r.list_run
+  FROM hub_c h JOIN (SELECT run, (SELECT max(load_ts) FROM hub_c WHERE load_ts < run) AS mark,
+                            (SELECT max(extract_ts) FROM acc_master WHERE extract_ts <= run) AS list_run FROM all_runs) r
     ON h.load_ts <= r.run AND (r.mark IS NULL OR h.load_ts >= r.mark)),
 bv_values AS (
   SELECT c.h_customer_pk, c.hub_load_ts, c.run,
          coalesce(m.segment, 'UNKNOWN') AS segment, coalesce(m.vip_flag, false) AS vip_flag, coalesce(m.manager_id, -1) AS manager_id
-  FROM bv_candidates c LEFT JOIN master_list m ON m.run = c.run AND m.bk = c.bk),
+  FROM bv_candidates c LEFT JOIN master_list m ON m.run = c.list_run AND m.bk = c.bk),
 bv_best AS (
   SELECT *, sha256(segment || '|' || CAST(vip_flag AS VARCHAR) || '|' || CAST(manager_id AS VARCHAR) || '|SEED:CUSTOMER_MASTER') AS hashdiff
   FROM bv_values
