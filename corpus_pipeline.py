@@ -26,8 +26,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that share nine tenths of their three-word n-grams, keep the one with the smallest id."""
-    return keep_one_of_each_group(docs, length=3, percent=90)
+    """Of documents that share four fifths of their five-word n-grams, keep the one with the smallest id."""
+    return keep_one_of_each_group(docs, length=5, percent=80)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

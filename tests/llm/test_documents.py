@@ -44,7 +44,8 @@ def similar_groups(texts, length=3, percent=90):
 
 
 def test_near_duplicates_match_all_pairs(spark, docs, texts, small_tables, real_texts):
-    assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == similar_groups(texts)
+    assert {tuple(r) for r in near_duplicate_groups(docs, 3, 90).collect()} == similar_groups(texts)
+    assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == similar_groups(texts, 5, 80)
     assert {tuple(r) for r in jobs.near_duplicates(spark, small_tables).collect()} == similar_groups(real_texts)
 
 
@@ -60,12 +61,13 @@ def test_many_near_copies_in_several_blocks(spark, monkeypatch):
         for k in pick.sample(range(200), pick.randint(0, 5)):
             words[k] = f"n{pick.randint(0, 99)}"
         rows.append((i, " ".join(words)))
-    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {tuple(r) for r in found.collect()} == similar_groups(rows)
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    for limits in ((3, 90), (5, 80)):
+        assert {tuple(r) for r in near_duplicate_groups(made, *limits).collect()} == similar_groups(rows, *limits)
 
 
 def test_one_of_each_group_stays(docs, texts, no_docs):
-    kept = keep_one_of_each_group(docs)
+    kept = keep_one_of_each_group(docs, 3, 90)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, _, group in similar_groups(texts) if i == group}
     assert near_duplicate_groups(no_docs).count() == 0

@@ -173,7 +173,7 @@ def link_within_block(nodes: np.ndarray, family: np.ndarray, sets: list[np.ndarr
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, length: int = 3, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose sets of `length`-word n-grams have a Jaccard similarity of `percent` / 100 or more.
 
     Words are separated by ASCII white space, and A-Z counts as a-z. A text with fewer words is one
@@ -221,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 3, percent: int = 90, i
     return described.select("doc_id", "n_ngrams").join(named.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def keep_one_of_each_group(docs: DataFrame, length: int = 3, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near duplicates, and of each group the one with the smallest id; all columns stay."""
     groups = near_duplicate_groups(docs, length, percent, id_column, text_column)
     others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_column)).distinct()
