@@ -41,6 +41,14 @@ def test_scores_follow_corpus_counts(docs, texts, no_docs, monkeypatch, order, b
     assert fluency.corpus_scores(no_docs, order).count() == 0
 
 
+def test_scores_look_two_words_back(spark, tmp_path):
+    """Texts made up for the test: the word after "b" is certain only if the word before "b" is known too."""
+    rows = list(enumerate(["a b c", "a b c", "x b d", "x b d"]))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = math.log(2 / 12) + 3 * math.log(0.4) + math.log(2 / 2) + math.log(2 / 2)
+    assert [r.log_score for r in jobs.fluency(spark, str(tmp_path)).collect()] == pytest.approx([expected] * 4)
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     pick = np.random.default_rng(3)
     scores, first = pick.normal(size=9), np.array([1, 0, 0, 0, 1, 1, 0, 0, 0], dtype=bool)

@@ -95,5 +95,5 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score of every document under the word-pair counts of the whole corpus."""
-    return corpus_scores(table(spark, tables_dir, "documents"), order=2)
+    """Score of every document under the counts of one, two and three words in the whole corpus."""
+    return corpus_scores(table(spark, tables_dir, "documents"), order=3)
