@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultframe.llm import fluency, jobs
-from vaultframe.llm.license_scan import scan_licenses
+from vaultframe.llm.license_scan import license_texts, scan_licenses
 from vaultframe.llm.nearest_vectors import nearest_vectors
 from vaultframe.llm.span_tagger import chain_marginals
 from vaultframe.llm.toxicity import learn_toxicity, toxic_spans
@@ -134,3 +134,27 @@ def test_licences_come_from_the_nearest_folder(spark):
         5: ("GPL-3.0", "a/b/own.py", False),
         **{i: (None, None, None) for i in (6, 7, 8, 9)},
     }
+
+
+def test_usual_wordings_of_licences(spark):
+    """Files made up for the test, with notices as they are usually written."""
+    mit, bsd, gpl = (license_texts()[k] for k in ("MIT", "BSD-3-Clause", "GPL-3.0"))
+    owned = mit.replace("<year> <copyright holders>", "2019 Some Body and other people")
+    files = [
+        ("MIT License", "MIT"),
+        ("Licensed under the MIT License.", "MIT"),
+        ("Copyright (c) 2020 Some Body. Released under the MIT license, see LICENSE for details.", "MIT"),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", "Apache-2.0"),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+        ("Distributed under the GPLv3", "GPL-3.0"),
+        ("code\n\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n *\n * more", "GPL-2.0"),
+        ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nint x;", "MPL-2.0"),
+        (owned, "MIT"),
+        (owned[owned.index("Permission") :], "MIT"),
+        ("".join(f"# {line}\n" for line in bsd.splitlines()) + "import os\nprint(os.name)\n" * 50, "BSD-3-Clause"),
+        (gpl.replace("\n", "\r\n"), "GPL-3.0"),
+        ("You need a license to drive a car, and the MIT has a fine library.", None),
+    ]
+    found = scan_licenses(spark.createDataFrame([(str(i), text) for i, (text, _) in enumerate(files)], "path string, text string"))
+    assert {int(r.path): r.license for r in found.collect()} == {i: name for i, (_, name) in enumerate(files)}
