@@ -13,6 +13,7 @@ from vaultframe.llm.fluency import corpus_scores
 from vaultframe.llm.line_dedup import drop_shared_lines
 from vaultframe.llm.near_duplicates import near_duplicate_groups
 from vaultframe.llm.nearest_vectors import nearest_vectors
+from vaultframe.llm.periodic_runs import periodic_runs
 from vaultframe.llm.quality import learn_quality, quality_scores
 from vaultframe.llm.storage import stored, work_folder
 from vaultframe.llm.token_files import read_checksums, with_stream_start, write_token_files
@@ -97,3 +98,22 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of every document under the counts of one, two and three words in the whole corpus."""
     return corpus_scores(table(spark, tables_dir, "documents"), order=3)
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Stretches of repeating words in every text of `docs`: their number, the one that repeats most often
+    (by length over period; of equal ones the first, then the one with the shorter period), and digests of
+    all stretches and of the text without the repeats."""
+    found = periodic_runs(docs)
+    more_often = lambda r, best: r["length"] * best["period"] > best["length"] * r["period"]
+    top = F.aggregate("runs", F.element_at("runs", 1), lambda best, r: F.when(more_often(r, best), r).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n", "")
+    listing = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    return found.withColumn("top", F.when(F.size("runs") > 0, top)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"top.{name}").alias(name) for name in ("start", "length", "period")],
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listing.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -100,12 +100,12 @@ def text_slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) ->
         row = end
 
 
-def find_words(content: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
-    """Words of the texts that `offsets` bound in `content`, with A-Z lower-cased.
+def find_words(content: np.ndarray, offsets: np.ndarray, separators: np.ndarray, lower: bool = True) -> Words:
+    """Words of the texts that `offsets` bound in `content`, with A-Z lower-cased if `lower` is set.
 
     `separators` marks the byte values that stand between words.
     """
-    data = LOWER[content]
+    data = LOWER[content] if lower else content
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~separators[data]
     # a word also ends where its document does
@@ -132,6 +132,19 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+class Sequence:
+    """Hashes of runs of entries (such as word hashes) of any length, from one prefix polynomial."""
+
+    def __init__(self, values: np.ndarray):
+        _powers.reach(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(mix(values) * _powers.up[: len(values)], out=self._sums[1:])
+
+    def hash_between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit hash of the entries start[i] .. end[i] - 1, order included."""
+        return mix((self._sums[end] - self._sums[start]) * _powers.down[start] + (end - start).astype(np.uint64))
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of all entries of the runs starts[i] .. starts[i] + lengths[i], one after another."""
     before = np.cumsum(lengths) - lengths
