@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultframe.llm.benchmark_overlap import benchmark_overlaps
 from vaultframe.llm.bpe import encode_documents
+from vaultframe.llm.byte_bpe import encode_as_bytes
 from vaultframe.llm.fluency import corpus_scores
 from vaultframe.llm.line_dedup import drop_shared_lines
 from vaultframe.llm.near_duplicates import near_duplicate_groups
@@ -59,6 +60,12 @@ def word_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(joined).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
 
 
+def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    encoded = encode_as_bytes(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in a ten-word passage of a benchmark item, and the items."""
     found = benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), window=10)

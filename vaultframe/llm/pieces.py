@@ -84,14 +84,14 @@ def _split_endings(points: np.ndarray, starts: np.ndarray, text_end: np.ndarray)
         starts[at + size] = True
 
 
-def cut_pieces(points: np.ndarray, bounds: np.ndarray, keep_spaces: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every piece.
+def cut_pieces(points: np.ndarray, bounds: np.ndarray, keep_spaces: bool, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every piece; `classes` may give the class of every code point in another version of Unicode.
 
     With `keep_spaces`, one space belongs to the piece after it, other white space makes pieces
     too and digits stay together. Without it, white space is dropped and each digit is a piece.
     """
     n = len(points)
-    kind = _classes()[points]
+    kind = (_classes() if classes is None else classes)[points]
     first = np.zeros(n + 1, dtype=bool)
     first[bounds] = True
     space = kind == SPACE
