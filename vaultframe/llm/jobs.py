@@ -15,6 +15,7 @@ from vaultframe.llm.line_dedup import drop_shared_lines
 from vaultframe.llm.near_duplicates import near_duplicate_groups
 from vaultframe.llm.nearest_vectors import nearest_vectors
 from vaultframe.llm.periodic_runs import periodic_runs
+from vaultframe.llm.phrases import collocations
 from vaultframe.llm.quality import learn_quality, quality_scores
 from vaultframe.llm.storage import stored, work_folder
 from vaultframe.llm.token_files import read_checksums, with_stream_start, write_token_files
@@ -66,6 +67,11 @@ def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"), min_count=30, most_words=4, keep=2000)
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in a ten-word passage of a benchmark item, and the items."""
     found = benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), window=10)
