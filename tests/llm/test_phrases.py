@@ -48,11 +48,12 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("slot_bits", [26, 3])
-def test_phrases_equal_plain_counts(spark, slot_bits):
+@pytest.mark.parametrize("slot_bits", [29, 3])
+def test_phrases_equal_plain_counts(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr("vaultframe.llm.phrases.MOST_SLOT_BITS", slot_bits)
     docs = spark.createDataFrame([(7, text, lang, "x", 1) for text, lang in ROWS], "doc_id long, text string, lang string, phrase string, n long").repartition(3)
     for least, keep in ((2, 2000), (1, 4)):
-        found = collocations(docs, min_count=least, keep=keep, slot_bits=slot_bits)
+        found = collocations(docs, min_count=least, keep=keep)
         assert {tuple(r) for r in found.collect()} == expected(ROWS, least, keep=keep)
     assert collocations(docs.where("false")).count() == 0
 

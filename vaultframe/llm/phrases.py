@@ -1,9 +1,8 @@
 """Phrases whose words occur together more often than apart, mined from a whole corpus.
 
 Texts are never compared: prefix polynomials give every run of words a fingerprint, and fingerprints are
-counted. A first pass counts pairs of words in a fixed number of slots. A phrase can only be frequent if
-the slots of all its pairs are, so the second pass leaves nearly all rare phrases out before anything is
-shuffled. With each count comes a pointer to one occurrence, and only the phrases that turn out to be
+counted. A first pass finds the frequent pairs of words and makes a small filter of them. A phrase can only
+be frequent if all its pairs are, so the second pass leaves most rare phrases out before they are shuffled. With each count comes a pointer to one occurrence, and only the phrases that turn out to be
 frequent are read from the texts.
 """
 
@@ -24,10 +23,10 @@ BLANKS = np.isin(np.arange(256), [0x20, 0x09])
 PHRASE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Pairs of words are counted in 2 ** SLOT_BITS slots. More slots leave out more rare phrases when a corpus
-#: is very large; results are the same with any number.
-SLOT_BITS = 26
-SLICE_BYTES = 1 << 22
+#: Slots of the filter for each frequent pair of words, and the most that it may have as a power of two (64
+#: MB). Fewer slots let more rare phrases through to the shuffle; results are the same with any number.
+SLOTS_PER_PAIR, MOST_SLOT_BITS = 32, 29
+SLICE_BYTES = 1 << 21
 
 
 class WordRuns:
@@ -60,26 +59,32 @@ def _slots(fingerprints: np.ndarray, bits: int) -> np.ndarray:
     return (fingerprints >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _frequent_slots(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """A bit for every slot that at least `min_count` pairs of words fall into, 64 to a number."""
+def _frequent_pairs(texts: DataFrame, min_count: int) -> tuple[np.ndarray, int]:
+    """A filter that passes every pair of words that occurs `min_count` times, and few others.
+
+    It has a bit for each of 2 ** bits slots, 64 to a number; returns it and `bits`.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column(2).to_numpy().astype(np.uint64)
             for first, end, content, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 runs = WordRuns(content, offsets, languages[first:end])
-                slots, n = np.unique(_slots(runs.fingerprints(runs.starts(2), 2), bits).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
-
-    slots = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    packed = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
-    out = np.zeros(max(1, (1 << bits) // 64), dtype=np.uint64)
+                found, n = np.unique(runs.fingerprints(runs.starts(2), 2), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["found", "n"])
+
+    pairs = stored(texts.mapInArrow(count, "found long, n long").groupBy("found").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("found"), "pairs")
+    bits = min(MOST_SLOT_BITS, (SLOTS_PER_PAIR * pairs.count() + 64).bit_length())
+    slot = F.shiftrightunsigned("found", 64 - bits)
+    packed = pairs.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")).toArrow()
+    out = np.zeros((1 << bits) // 64 + 1, dtype=np.uint64)
     out[packed["at"].to_numpy()] = packed["bits"].to_numpy().astype(np.uint64)
-    return out
+    return out, bits
 
 
-def _counted(texts: DataFrame, frequent: np.ndarray, min_count: int, most_words: int, bits: int) -> DataFrame:
+def _counted(texts: DataFrame, min_count: int, most_words: int) -> DataFrame:
     """Fingerprint, check, count and one occurrence (text, first byte, bytes) of every frequent run of words."""
+    frequent, bits = _frequent_pairs(texts, min_count)
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +118,7 @@ def _counted(texts: DataFrame, frequent: np.ndarray, min_count: int, most_words:
     return rows.groupBy("found", "check").agg(F.sum("n").alias("n"), *one).where(F.col("n") >= min_count)
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 30, most_words: int = 4, text_column: str = "text", language_column: str = "lang", slot_bits: int = SLOT_BITS) -> DataFrame:
+def frequent_phrases(docs: DataFrame, min_count: int = 30, most_words: int = 4, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Runs of up to `most_words` words that occur at least `min_count` times in the texts of a language.
 
     Words are separated by spaces and tabs, A-Z counts as a-z, and no phrase crosses one of .,;:!? or a line
@@ -125,7 +130,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, most_words: int = 4,
     """
     language = F.coalesce(F.col(language_column), F.lit("und"))
     texts = docs.select(F.xxhash64(language, text_column).alias("source"), F.col(text_column).alias("text"), F.xxhash64(language).alias("language"))
-    counted = stored(_counted(texts, _frequent_slots(texts, min_count, slot_bits), min_count, most_words, slot_bits), "phrases")
+    counted = stored(_counted(texts, min_count, most_words), "phrases")
     sources = docs.select(F.xxhash64(language, text_column).alias("source"), language.alias("lang"), F.col(text_column).cast("binary").alias("content"))
     phrase = F.substring("content", (F.col("at") + 1).cast("int"), F.col("length").cast("int")).cast("string")
     phrase = F.regexp_replace(F.translate(phrase, UPPER, LOWER), "[ \t]+", " ")
@@ -138,7 +143,7 @@ def _part(words: Column, first: Column | int, size: Column | int) -> Column:
     return F.array_join(F.slice(words, F.lit(first) if isinstance(first, int) else first, F.lit(size) if isinstance(size, int) else size), " ")
 
 
-def collocations(docs: DataFrame, min_count: int = 30, most_words: int = 4, keep: int = 2000, contained_percent: int = 80, text_column: str = "text", language_column: str = "lang", slot_bits: int = SLOT_BITS) -> DataFrame:
+def collocations(docs: DataFrame, min_count: int = 30, most_words: int = 4, keep: int = 2000, contained_percent: int = 80, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The `keep` phrases of each language whose words belong together most.
 
     A phrase of two words or more is cut in two at each place; with a, l and r the counts of the phrase and
@@ -149,7 +154,7 @@ def collocations(docs: DataFrame, min_count: int = 30, most_words: int = 4, keep
     Returns lang, rank (by score, then count, then text), phrase, a, l, r (at the cut that gave the score; of
     equal ones, the first), n (all words of the language) and score.
     """
-    phrases = stored(frequent_phrases(docs, min_count, most_words, text_column, language_column, slot_bits), "phrase-counts")
+    phrases = stored(frequent_phrases(docs, min_count, most_words, text_column, language_column), "phrase-counts")
     words, a = F.split("phrase", " "), F.col("n").alias("a")
     candidates = phrases.where("size > 1").select("lang", "phrase", "size", a, words.alias("words"))
 
