@@ -206,3 +206,11 @@ def test_quality_of_odd_documents(spark, docs, no_docs):
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
     assert keep_good(docs, model, 0).count() == docs.count()
     assert keep_good(no_docs, learn_quality(no_docs, labels)).columns == docs.columns
+
+
+def test_long_texts_of_different_words(spark):
+    """Texts made up for the test: the first two differ in 0.1 % of 100,000 words, the third in all."""
+    words = [f"w{i}" for i in range(100_000)]
+    other = ["changed" if i % 1000 == 7 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(5, " ".join(words)), (4, " ".join(other)), (6, " ".join(reversed(words)))], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()} == {(5, 4), (4, 4), (6, 6)}

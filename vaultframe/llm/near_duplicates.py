@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents: an exact join on the Jaccard similarity of their word n-grams.
 
 Two sets whose similarity reaches the threshold differ in few elements, and the bound follows from
-their sizes. If the space of n-gram hashes is cut into one part more than that bound, the two sets
-are equal in at least one part. So documents are first matched on hashes of whole parts, which
+their sizes. If the space of n-gram hashes is cut into more parts than that bound, the two sets are
+equal in at least one part. So documents are first matched on hashes of whole parts, which
 unrelated texts hardly ever share, even if they have common passages. Families of documents found in
 this way are then compared exactly, as blocks of a sparse product of the document by n-gram matrix.
 """
@@ -21,6 +21,8 @@ from vaultframe.llm.components import connected_components
 from vaultframe.llm.storage import stored
 from vaultframe.llm.text_arrays import WHITESPACE, find_words, hash_runs, mix, ragged, text_slices
 
+#: Parts of the space of n-gram hashes for each n-gram in which two similar sets may differ.
+PARTS_PER_DIFFERENCE = 1.6
 #: N-grams that a block of documents should hold.
 BLOCK_NGRAMS = 200_000
 
@@ -69,7 +71,8 @@ class SizeClasses:
             self.floors.append(self.floors[-1] * 100 // self.percent + 1)
 
     def frames(self, size: int) -> list[tuple[int, int]]:
-        """The two pairs of neighbouring classes that a set belongs to, each with its number of parts."""
+        """The two pairs of neighbouring classes that a set belongs to, each with the greatest number of
+        n-grams in which similar sets from the pair can differ."""
         self._reach(size)
         own = int(np.searchsorted(self.floors, size, side="right")) - 1
         self._reach(self.floors[own + 1])
@@ -77,7 +80,7 @@ class SizeClasses:
         for frame in (own - 1, own):
             largest = self.floors[frame + 2] - 1
             # intersection >= t * union means: difference <= (1 - t) / (1 + t) * sum of sizes
-            out.append((frame, 2 * largest * (100 - self.percent) // (100 + self.percent) + 1))
+            out.append((frame, 2 * largest * (100 - self.percent) // (100 + self.percent)))
         return out
 
 
@@ -86,16 +89,18 @@ def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
     n = len(grams)
     keys = []
     scattered = mix(grams ^ np.uint64(0x5851F42D4C957F2D))
-    for frame, parts in classes.frames(n):
-        if parts < 2:
+    for frame, most in classes.frames(n):
+        if most < 1:
             continue  # only equal sets can match here
+        parts = int(PARTS_PER_DIFFERENCE * most) + 1
         part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         salt = np.uint64(frame + 1) << np.uint64(40)
         keys.append(mix(np.add.reduceat(scattered, first) + mix(salt + part[first].astype(np.uint64))))
-        missing = np.setdiff1d(np.arange(parts), part[first])
-        if len(missing):
-            # both sets may be empty in the part where they agree; then they still share one of their first n-grams
+        if len(first) <= most:
+            # a set with fewer filled parts than that may agree with another only in a part where both are
+            # empty; then they still share one of their first n-grams. This happens to small sets alone.
+            missing = np.setdiff1d(np.arange(parts), part[first])
             ahead = grams[: n - (n * classes.percent + 99) // 100 + 1]
             keys.append(mix((mix(salt + missing.astype(np.uint64) + (np.uint64(1) << np.uint64(39)))[:, None] + ahead[None, :]).ravel()))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
@@ -188,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     described = stored(_describe(texts, length, percent), "ngram-sets")
     filled = described.where("n_ngrams > 0 and doc_id is not null")
     # of equal sets, one stands for all
-    sets = filled.groupBy("n_ngrams", "set_a", "set_b").agg(F.min("doc_id").alias("node"))
+    sets = stored(filled.groupBy("n_ngrams", "set_a", "set_b").agg(F.min("doc_id").alias("node")), "distinct-sets")
     members = stored(filled.select("doc_id", "n_ngrams", "set_a", "set_b").join(sets, ["n_ngrams", "set_a", "set_b"]).select("doc_id", "node"), "members")
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     keys = filled.select("doc_id", "keys").join(nodes, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
@@ -198,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     families = connected_components(candidates)
 
     sized = families.join(filled.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_ngrams").alias("n")), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    blocks = stored(sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks")), "blocks")
     # a large family is dealt out to blocks, and each pair of blocks is compared in a task of its own
     placed = sized.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = stored(placed.select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks", "block", "n"), "families")
