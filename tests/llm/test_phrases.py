@@ -48,9 +48,9 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("slot_bits", [29, 3])
-def test_phrases_equal_plain_counts(spark, monkeypatch, slot_bits):
-    monkeypatch.setattr("vaultframe.llm.phrases.MOST_SLOT_BITS", slot_bits)
+@pytest.mark.parametrize("filter_bits", [29, 3])
+def test_phrases_equal_plain_counts(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr("vaultframe.llm.hash_filter.MOST_BITS", filter_bits)
     docs = spark.createDataFrame([(7, text, lang, "x", 1) for text, lang in ROWS], "doc_id long, text string, lang string, phrase string, n long").repartition(3)
     for least, keep in ((2, 2000), (1, 4)):
         found = collocations(docs, min_count=least, keep=keep)

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultframe.llm.components import connected_components
+from vaultframe.llm.hash_filter import hash_filter
 from vaultframe.llm.storage import stored
 from vaultframe.llm.text_arrays import WHITESPACE, find_words, hash_runs, mix, ragged, text_slices
 
 #: Parts of the space of n-gram hashes for each n-gram in which two similar sets may differ.
 PARTS_PER_DIFFERENCE = 1.6
+#: Bits of a key that are compared before whole keys are.
+LEADING_BITS = 40
 #: N-grams that a block of documents should hold.
 BLOCK_NGRAMS = 200_000
 
@@ -125,6 +128,27 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_ngrams long, set_a long, set_b long, keys array<long>")
 
 
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """doc_id and key for the keys of `sets` (doc_id, keys) that another set has too, and a few more.
+
+    Most keys belong to one set alone. Their leading bits are counted first, which takes little room, and
+    only keys whose leading bits occur again are written and shuffled with their documents.
+    """
+    leading = F.col("key").bitwiseAND(F.lit(-1 << (64 - LEADING_BITS)))
+    again = sets.select(F.explode("keys").alias("key")).groupBy(leading.alias("leading")).agg(F.count("*").alias("n")).where("n > 1").select("leading")
+    met = sets.sparkSession.sparkContext.broadcast(hash_filter(again))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            keys = lists.flatten()
+            shared = np.flatnonzero(met.value.passes(keys.to_numpy().view(np.uint64)))
+            owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[shared])), keys.take(pa.array(shared))], ["doc_id", "key"])
+
+    return sets.mapInArrow(keep, "doc_id long, key long")
+
+
 def _ngrams(docs: DataFrame, length: int) -> DataFrame:
     """All columns but text, with the n-gram hashes of the text."""
     rest = [c for c in docs.columns if c != "text"]
@@ -196,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     sets = stored(filled.groupBy("n_ngrams", "set_a", "set_b").agg(F.min("doc_id").alias("node")), "distinct-sets")
     members = stored(filled.select("doc_id", "n_ngrams", "set_a", "set_b").join(sets, ["n_ngrams", "set_a", "set_b"]).select("doc_id", "node"), "members")
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    keys = filled.select("doc_id", "keys").join(nodes, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    keys = stored(_shared_keys(filled.select("doc_id", "keys").join(nodes, "doc_id", "left_semi")), "keys")
     smallest = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("key", "first")
     smallest = stored(smallest, "shared-keys")
     candidates = keys.join(smallest, "key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()

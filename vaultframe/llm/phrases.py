@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultframe.llm.hash_filter import hash_filter
 from vaultframe.llm.storage import stored
 from vaultframe.llm.text_arrays import Sequence, find_words, mix, text_slices
 
@@ -23,9 +24,6 @@ BLANKS = np.isin(np.arange(256), [0x20, 0x09])
 PHRASE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Slots of the filter for each frequent pair of words, and the most that it may have as a power of two (64
-#: MB). Fewer slots let more rare phrases through to the shuffle; results are the same with any number.
-SLOTS_PER_PAIR, MOST_SLOT_BITS = 32, 29
 SLICE_BYTES = 1 << 21
 
 
@@ -55,15 +53,8 @@ class WordRuns:
         return Sequence(of_bytes.hash_between(self.words.start, self.words.end))
 
 
-def _slots(fingerprints: np.ndarray, bits: int) -> np.ndarray:
-    return (fingerprints >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def _frequent_pairs(texts: DataFrame, min_count: int) -> tuple[np.ndarray, int]:
-    """A filter that passes every pair of words that occurs `min_count` times, and few others.
-
-    It has a bit for each of 2 ** bits slots, 64 to a number; returns it and `bits`.
-    """
+def _frequent_pairs(texts: DataFrame, min_count: int) -> DataFrame:
+    """Fingerprints of the pairs of words that occur at least `min_count` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,31 +64,22 @@ def _frequent_pairs(texts: DataFrame, min_count: int) -> tuple[np.ndarray, int]:
                 found, n = np.unique(runs.fingerprints(runs.starts(2), 2), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["found", "n"])
 
-    pairs = stored(texts.mapInArrow(count, "found long, n long").groupBy("found").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("found"), "pairs")
-    bits = min(MOST_SLOT_BITS, (SLOTS_PER_PAIR * pairs.count() + 64).bit_length())
-    slot = F.shiftrightunsigned("found", 64 - bits)
-    packed = pairs.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")).toArrow()
-    out = np.zeros((1 << bits) // 64 + 1, dtype=np.uint64)
-    out[packed["at"].to_numpy()] = packed["bits"].to_numpy().astype(np.uint64)
-    return out, bits
+    return texts.mapInArrow(count, "found long, n long").groupBy("found").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("found")
 
 
 def _counted(texts: DataFrame, min_count: int, most_words: int) -> DataFrame:
     """Fingerprint, check, count and one occurrence (text, first byte, bytes) of every frequent run of words."""
-    frequent, bits = _frequent_pairs(texts, min_count)
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    frequent = texts.sparkSession.sparkContext.broadcast(hash_filter(_frequent_pairs(texts, min_count)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
         for batch in batches:
             keys, languages = (batch.column(i).to_numpy() for i in (0, 2))
             for first, end, content, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 runs = WordRuns(content, offsets, languages[first:end].astype(np.uint64))
                 words, checks = runs.words, runs.checks()
                 pairs = runs.starts(2)
-                slots = _slots(runs.fingerprints(pairs, 2), bits)
                 likely = np.zeros(len(words.start) + 1, dtype=bool)  # the pair that starts at a word is
-                likely[pairs] = (bitmap[slots // 64] >> (slots % 64).astype(np.uint64)) & np.uint64(1) == 1
+                likely[pairs] = frequent.value.passes(runs.fingerprints(pairs, 2))
                 for size in range(most_words + 1):
                     start = runs.starts(size)
                     for k in range(size - 1):
