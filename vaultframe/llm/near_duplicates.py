@@ -2,7 +2,7 @@
 
 Two sets whose similarity reaches the threshold differ in few elements, and the bound follows from
 their sizes. If the space of n-gram hashes is cut into more parts than that bound, the two sets are
-equal in at least one part. So documents are first matched on hashes of whole parts, which
+equal in at least one part. Large sets need fewer parts, since differences often meet in one. So documents are first matched on hashes of whole parts, which
 unrelated texts hardly ever share, even if they have common passages. Families of documents found in
 this way are then compared exactly, as blocks of a sparse product of the document by n-gram matrix.
 """
@@ -10,6 +10,8 @@ this way are then compared exactly, as blocks of a sparse product of the documen
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,11 @@ from vaultframe.llm.hash_filter import hash_filter
 from vaultframe.llm.storage import stored
 from vaultframe.llm.text_arrays import WHITESPACE, find_words, hash_runs, mix, ragged, text_slices
 
-#: Parts of the space of n-gram hashes for each n-gram in which two similar sets may differ.
+#: Parts of the space of n-gram hashes for each n-gram in which two small similar sets may differ.
 PARTS_PER_DIFFERENCE = 1.6
+#: Large sets get fewer parts, of which similar ones still agree in this many on average. The chance that they
+#: agree in none is about exp(-25), one in 70 billion.
+AGREEING_PARTS = 25
 #: Bits of a key that are compared before whole keys are.
 LEADING_BITS = 40
 #: N-grams that a block of documents should hold.
@@ -87,6 +92,16 @@ class SizeClasses:
         return out
 
 
+@cache
+def number_of_parts(most: int) -> tuple[int, bool]:
+    """Parts for sets that differ in up to `most` n-grams, and whether these are more than can differ."""
+    parts = AGREEING_PARTS
+    while parts * exp(-most / parts) < AGREEING_PARTS:
+        parts += parts // 20 + 1
+    sure = int(PARTS_PER_DIFFERENCE * most) + 1
+    return (sure, True) if sure <= parts else (parts, False)
+
+
 def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
     """Keys of a set of ascending n-gram hashes; two sets that are similar enough share at least one."""
     n = len(grams)
@@ -95,12 +110,12 @@ def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
     for frame, most in classes.frames(n):
         if most < 1:
             continue  # only equal sets can match here
-        parts = int(PARTS_PER_DIFFERENCE * most) + 1
+        parts, sure = number_of_parts(most)
         part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         salt = np.uint64(frame + 1) << np.uint64(40)
         keys.append(mix(np.add.reduceat(scattered, first) + mix(salt + part[first].astype(np.uint64))))
-        if len(first) <= most:
+        if sure and len(first) <= most:
             # a set with fewer filled parts than that may agree with another only in a part where both are
             # empty; then they still share one of their first n-grams. This happens to small sets alone.
             missing = np.setdiff1d(np.arange(parts), part[first])
@@ -207,8 +222,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
 
     Words are separated by ASCII white space, and A-Z counts as a-z. A text with fewer words is one
     n-gram; one without words (null texts too) is linked with nothing. Links chain: a group holds all
-    documents that links connect. No similar pair is missed, whatever the size of its group; sets are
-    told apart by 64-bit hashes of their n-grams.
+    documents that links connect, whatever its size. Sets are told apart by 64-bit hashes of their n-grams, and
+    a similar pair is missed with a chance of one in billions (see AGREEING_PARTS).
 
     Returns doc_id, n_ngrams and component_id, the smallest doc_id of the group. Rows that share an
     id are one node; null ids are returned without a group.
