@@ -66,11 +66,11 @@ def test_a_stopped_commit_leaves_the_last_version(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.append("numbers", spark.range(3), "1")
     # what a writer leaves that was stopped before it renamed its log file
-    (tmp_path / "numbers" / "_log" / "0000000001.json.1f.part").write_text("")
+    (tmp_path / "_log" / "0000000001.json.1f.part").write_text("")
     assert Warehouse(spark, str(tmp_path)).table("numbers").count() == 3
     warehouse.append("numbers", spark.range(2), "2")
     assert Warehouse(spark, str(tmp_path)).table("numbers").count() == 5
-    sizes = [p.stat().st_size for p in (tmp_path / "numbers" / "_log").glob("*.json")]
+    sizes = [p.stat().st_size for p in (tmp_path / "_log").glob("*.json")]
     assert max(sizes) == min(sizes)
 
 

@@ -1,16 +1,16 @@
 """Loads: the first full run, one incremental batch, the daily schedule and restarts.
 
 A load applies one batch of admitted runs to the stored tables in dependency
-order and commits every table under the batch's tag (its last run's load
-time). Tables are versioned by tag, so a load stopped at any point and run
-again with the same load time recomputes from the same state and leaves
-every table as one uninterrupted run would. A load older than the last one
+order and commits all of them together under the batch's tag (its last run's
+load time). So a load stopped at any point changes no table, and run again with
+the same load time it leaves every table as one uninterrupted run would. A load older than the last one
 committed is rejected: strict load-time watermarks would otherwise skip it.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,10 @@ class StaleLoadError(ValueError):
     """A load's time is older than a load already committed."""
 
 
+class LoadStopped(Exception):
+    """Ends a load before its tables are committed."""
+
+
 def run_tag(ts: datetime) -> str:
     return instant(ts).strftime("%Y%m%dT%H%M%S%f")
 
@@ -50,21 +54,18 @@ def apply_batch(
     options: LoadOptions | None = None,
     tables: list[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Apply the runs ``runs`` (one batch) to the warehouse and commit each table.
+    """Apply the runs ``runs`` (one batch) to the warehouse and commit the tables together.
 
-    ``tables`` limits the load to a prefix of the dependency order (used to
-    stop a load part way).
+    ``tables`` limits the load to a prefix of the dependency order.
     """
     runs = sorted(map(instant, runs))
     tag = run_tag(runs[-1])
     previous = last_tag(warehouse)
     if previous is not None and previous > tag:
         raise StaleLoadError(f"load at {runs[-1]} is older than the committed load {previous}")
-    build = VaultBuild(spark, admitted, runs, WarehouseStore(warehouse, tag), options)
-    out = {}
-    for name in tables or TABLE_NAMES:
-        out[name] = build.table(name)
-    return out
+    with warehouse.transaction():
+        build = VaultBuild(spark, admitted, runs, WarehouseStore(warehouse, tag), options)
+        return {name: build.table(name) for name in tables or TABLE_NAMES}
 
 
 def replay_from(
@@ -73,14 +74,16 @@ def replay_from(
     """Apply the admitted runs from ``first`` on, one by one; returns them.
 
     If later loads are stored already, as when a file of an older run lands
-    late, every table first goes back to its state before ``first``.
+    late, every table first goes back to its state before ``first``. All of this
+    is one commit: until the last run is applied, readers see the earlier tables.
     """
     first = instant(first)
-    for name in TABLE_NAMES:
-        warehouse.forget_from(name, run_tag(first))
     runs = [r for r in admitted.runs if r >= first]
-    for run in runs:
-        apply_batch(spark, admitted, warehouse, [run], options)
+    with warehouse.transaction():
+        for name in TABLE_NAMES:
+            warehouse.forget_from(name, run_tag(first))
+        for run in runs:
+            apply_batch(spark, admitted, warehouse, [run], options)
     return runs
 
 
@@ -103,13 +106,15 @@ def initial_load(
 ) -> DataFrame:
     """Build every table from all admitted runs in one pass, discarding any earlier history.
 
-    ``decisions`` replaces the usual admission rule (see ``admit``).
+    The earlier tables stay until the new ones are complete. ``decisions`` replaces the
+    usual admission rule (see ``admit``).
     """
-    for name in TABLE_NAMES:
-        warehouse.forget_from(name)
     admitted = admit(spark, feeds, decisions=decisions)
-    if admitted.runs:
-        apply_batch(spark, admitted, warehouse, list(admitted.runs), options)
+    with warehouse.transaction():
+        for name in TABLE_NAMES:
+            warehouse.forget_from(name)
+        if admitted.runs:
+            apply_batch(spark, admitted, warehouse, list(admitted.runs), options)
     return table_counts(warehouse)
 
 
@@ -192,7 +197,9 @@ def restart_after_stop(
     stop_run = instant(stop_run)
     for run in admitted.runs:
         if run == stop_run:
-            apply_batch(spark, admitted, warehouse, [run], options, TABLE_NAMES[:stop_after])
+            with suppress(LoadStopped), warehouse.transaction():
+                apply_batch(spark, admitted, warehouse, [run], options, TABLE_NAMES[:stop_after])
+                raise LoadStopped
         apply_batch(spark, admitted, warehouse, [run], options)
     rebuild = VaultBuild(spark, admitted, list(admitted.runs), None, options)
     parts = []

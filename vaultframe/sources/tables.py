@@ -1,12 +1,11 @@
 """Stored tables: a warehouse of Parquet directories with append, replace and upsert.
 
 Plain Parquet has no transactions, so every write goes to a fresh directory
-named by the load and a random suffix, and a numbered commit log per table
-names the directories that hold each version. Creating the next log file is
-the commit: a load stopped at any point leaves every table at its last
-committed version, and rerunning the load with the same load time rewrites
-the same contents. Overwriting a path that a plan is still reading is never
-needed.
+named by the load and a random suffix, and one numbered commit log names the
+directories that hold each version of each table. Creating the next log file
+is the commit, for all tables that a load has written: a load stopped at any
+point leaves every table as it was, and readers never see tables of two loads
+together. Overwriting a path that a plan is still reading is never needed.
 """
 
 from __future__ import annotations
@@ -14,11 +13,17 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_DIR = "_log"
+BUCKET = "_bucket"
+#: Into how many buckets a merged table is dealt unless the warehouse says otherwise.
+DEFAULT_BUCKETS = 32
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -77,6 +82,9 @@ class _FileSystem:
             return []
         return [st.getPath().getName() for st in self._fs.listStatus(p)]
 
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -107,102 +115,182 @@ class _FileSystem:
 class Warehouse:
     """A folder of named tables, versioned by load tag, with atomic commits.
 
-    Each table keeps a commit log: ``<table>/_log/<n>.json`` files, each
-    describing one version (one per load tag; tags sort in load order) by the
-    folders that it adds, or the versions that are given up. A commit creates
-    the next numbered file, so the log of a load has the same size however
-    long the history is.
+    The commit log ``_log/<n>.json`` lists changes: versions of tables (one per
+    load tag; tags sort in load order) with the folders that they add, or
+    versions that are given up. A log file describes only what its load changed,
+    so its size doesn't depend on the length of the history. What is written
+    inside ``transaction()`` is committed together at its end, or not at all;
+    a write outside one is a commit of its own.
+
     Reading ``before=tag`` gives the table as it stood before that load, so
     a load stopped at any point and rerun with the same tag starts from the
     same state and commits the same contents. The log files are small and
     handled by the driver through Hadoop's FileSystem API; table data is read
     and written by Spark. On a cluster ``root`` must be a shared path.
+
+    Merged tables are dealt into ``buckets`` folders by a hash of their first key
+    column, and a merge rewrites only the buckets that its changes fall into.
+    Choose the number so that a bucket of the largest table has a few gigabytes;
+    a table keeps the number that it was first written with.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self._files = _FileSystem(spark, root.rstrip("/"))
         self.root = self._files.root.rstrip("/")
-        self._entries: dict[str, dict[int, dict]] = {}  # log files read so far; they never change
-
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _log_entries(self, name: str) -> list[int]:
-        names = self._files.list_names(f"{self._table_dir(name)}/{LOG_DIR}")
-        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        self._committed: dict[str, list[dict]] = {}  # versions of each table, as of the log files read so far
+        self._commits = 0
+        self._pending: list[dict] | None = None  # changes of the open transaction
+
+    # ------------------------------------------------------------- commit log
+
+    def _log_file(self, number: int) -> str:
+        return f"{self.root}/{LOG_DIR}/{number:010d}.json"
+
+    def _read_log(self) -> None:
+        """Take in log files that were committed since the last look; they never change."""
+        names = self._files.list_names(f"{self.root}/{LOG_DIR}")
+        numbers = sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json"))
+        for number in numbers[self._commits :]:
+            for change in json.loads(self._files.read_text(self._log_file(number))):
+                self._committed[change["table"]] = _after(self._committed.get(change["table"], []), change)
+            self._commits = number + 1
+
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """Commit everything written inside at once; if it fails, nothing is.
+
+        Reads through this object see what has been written so far, other
+        readers only what is committed. A transaction inside another is part of it.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._read_log()
+        self._pending = []
+        try:
+            yield self
+            changes = self._pending
+        finally:
+            self._pending = None
+        if changes and not self._files.create_text(self._log_file(self._commits), json.dumps(changes)):
+            raise RuntimeError("another load has committed in the meantime; rerun this one")
 
     def _versions(self, name: str) -> list[dict]:
-        versions: list[dict] = []
-        known = self._entries.setdefault(name, {})
-        for number in self._log_entries(name):
-            if number not in known:
-                known[number] = json.loads(self._files.read_text(f"{self._table_dir(name)}/{LOG_DIR}/{number:010d}.json"))
-            entry = known[number]
-            versions = [v for v in versions if v["tag"] < entry["tag"]]
-            if "schema" in entry:
-                before = versions[-1]["parts"] if entry["adds"] and versions else []
-                versions.append({"tag": entry["tag"], "schema": entry["schema"], "parts": before + entry["parts"]})
+        if self._pending is None:
+            self._read_log()
+        versions = self._committed.get(name, [])
+        for change in self._pending or []:
+            if change["table"] == name:
+                versions = _after(versions, change)
         return versions
 
-    def _version(self, name: str, before: str | None) -> dict | None:
+    def _version(self, name: str, before: str | None = None) -> dict | None:
         versions = [v for v in self._versions(name) if before is None or v["tag"] < before]
         return versions[-1] if versions else None
 
+    def _commit(self, name: str, tag: str, schema: T.StructType, parts: list[str], keeps: str, buckets: int | None = None) -> DataFrame:
+        """Add version ``tag``: new folders, besides ``all``, the ``others`` or ``none`` of the folders before.
+
+        The others are those of buckets that aren't among the new folders.
+        """
+        with self.transaction():
+            self._pending.append(
+                {"table": name, "tag": tag, "schema": schema.jsonValue(), "parts": parts, "keeps": keeps, "buckets": buckets}
+            )
+            return self._read(self._version(name))
+
+    # ------------------------------------------------------------- reading
+
     def exists(self, name: str, before: str | None = None) -> bool:
         return self._version(name, before) is not None
 
     def tags(self, name: str) -> list[str]:
         return [v["tag"] for v in self._versions(name)]
 
-    def table(self, name: str, before: str | None = None) -> DataFrame | None:
-        """The table's committed contents (as of before ``before``), or None."""
-        v = self._version(name, before)
-        if v is None:
-            return None
-        schema = T.StructType.fromJson(v["schema"])
-        if not v["parts"]:
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the table's current rows."""
+        version = self._version(name)
+        return [] if version is None else list(version["parts"])
+
+    def _read(self, version: dict) -> DataFrame:
+        schema = T.StructType.fromJson(version["schema"])
+        if not version["parts"]:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*v["parts"])
+        return self.spark.read.schema(schema).parquet(*version["parts"])
 
-    def _log(self, name: str, entry: dict) -> None:
-        entries = self._log_entries(name)
-        number = (entries[-1] + 1) if entries else 0
-        path = f"{self._table_dir(name)}/{LOG_DIR}/{number:010d}.json"
-        if not self._files.create_text(path, json.dumps(entry)):
-            raise RuntimeError(f"concurrent commit to {name}; rerun the load")
+    def table(self, name: str, before: str | None = None) -> DataFrame | None:
+        """The table's contents (as of before ``before``), or None."""
+        version = self._version(name, before)
+        return None if version is None else self._read(version)
 
-    def _commit(self, name: str, schema: T.StructType, tag: str, path: str, adds: bool) -> None:
-        """Log a version: the folder ``path``, after those of the version before if it ``adds`` to it."""
-        self._log(name, {"tag": tag, "schema": schema.jsonValue(), "parts": [path], "adds": adds})
+    # ------------------------------------------------------------- writing
 
     def forget_from(self, name: str, tag: str = "") -> None:
         """Give up the versions of ``tag`` and later loads (all, if empty); their files stay."""
         if any(t >= tag for t in self.tags(name)):
-            self._log(name, {"tag": tag})
+            with self.transaction():
+                self._pending.append({"table": name, "tag": tag})
+
+    def _new_folder(self, name: str, tag: str) -> str:
+        return f"{self.root}/{name}/{tag}-{uuid.uuid4().hex[:8]}"
 
-    def _write_dir(self, name: str, tag: str) -> str:
-        return f"{self._table_dir(name)}/{tag}-{uuid.uuid4().hex[:8]}"
     def replace(self, name: str, df: DataFrame, tag: str) -> DataFrame:
         """Rebuild the table in full as version ``tag``."""
-        path = self._write_dir(name, tag)
+        path = self._new_folder(name, tag)
         df.write.mode("errorifexists").parquet(path)
-        self._commit(name, df.schema, tag, path, adds=False)
-        return self.table(name)
+        return self._commit(name, tag, df.schema, [path], "none")
 
     def append(self, name: str, delta: DataFrame, tag: str) -> DataFrame:
         """Insert-only write: version ``tag`` is the previous version plus the delta."""
-        path = self._write_dir(name, tag)
+        path = self._new_folder(name, tag)
         delta.write.mode("errorifexists").parquet(path)
-        self._commit(name, delta.schema, tag, path, adds=True)
-        return self.table(name)
+        return self._commit(name, tag, delta.schema, [path], "all")
+
+    def _write_buckets(self, df: DataFrame, key: str, buckets: int, folder: str) -> list[str]:
+        """Write rows dealt into buckets, and return the folders of those that have any."""
+        dealt = df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+        # few files for each bucket, but large buckets are still written by several tasks
+        dealt.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+        return [f"{folder}/{n}" for n in sorted(self._files.list_names(folder)) if n.startswith(f"{BUCKET}=")]
 
     def merge_upsert(self, name: str, changes: DataFrame, keys: list[str], tag: str) -> DataFrame:
         """Replace matched rows, insert the rest, delete nothing.
 
-        ``changes`` must hold one row per key. The merged table is written to
-        a new folder (the previous version is still being read), then committed.
+        ``changes`` must hold one row per key. They are computed and written once, which
+        shows the buckets that they touch; only these are read, merged and written again.
         """
-        existing = self.table(name, before=tag)
-        merged = changes if existing is None else existing.join(changes.select(keys), keys, "left_anti").unionByName(changes)
-        return self.replace(name, merged, tag)
+        before = self._version(name, tag)
+        buckets = (before or {}).get("buckets") or self.buckets
+        folder = self._new_folder(name, tag)
+        if before is None:
+            return self._commit(name, tag, changes.schema, self._write_buckets(changes, keys[0], buckets, folder), "none", buckets)
+        staged = self._write_buckets(changes, keys[0], buckets, f"{folder}-changes")
+        touched = {_bucket_of(part) for part in staged}
+        old = [part for part in before["parts"] if before["buckets"] is None or _bucket_of(part) in touched]
+        parts = []
+        if staged:
+            changed = self._read({"schema": changes.schema.jsonValue(), "parts": staged})
+            kept = self._read({"schema": before["schema"], "parts": old}).join(changed.select(keys), keys, "left_anti")
+            parts = self._write_buckets(kept.unionByName(changed), keys[0], buckets, folder)
+        self._files.delete(f"{folder}-changes")
+        return self._commit(name, tag, changes.schema, parts, "others" if before["buckets"] or not staged else "none", buckets if staged else before["buckets"])
+
+
+def _bucket_of(part: str) -> str:
+    return part.rsplit("/", 1)[-1]
+
+
+def _after(versions: list[dict], change: dict) -> list[dict]:
+    """The versions of a table after a change: it ends those of its own and later loads."""
+    versions = [v for v in versions if v["tag"] < change["tag"]]
+    if "schema" not in change:
+        return versions
+    before = versions[-1]["parts"] if versions else []
+    if change["keeps"] == "none":
+        before = []
+    elif change["keeps"] == "others":
+        new = {_bucket_of(part) for part in change["parts"]}
+        before = [part for part in before if _bucket_of(part) not in new]
+    return [*versions, {**{k: change[k] for k in ("tag", "schema", "buckets")}, "parts": before + change["parts"]}]

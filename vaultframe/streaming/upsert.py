@@ -102,7 +102,8 @@ def customer_current_upsert(
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        apply_customer_files(spark, warehouse, conform(batch, CUSTOMER_FEED), f"{epoch_id:012d}")
+        with warehouse.transaction():
+            apply_customer_files(spark, warehouse, conform(batch, CUSTOMER_FEED), f"{epoch_id:012d}")
 
     query = (
         stream.writeStream.foreachBatch(handle)
