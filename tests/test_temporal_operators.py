@@ -55,3 +55,15 @@ def test_interval_join_matches_brute_force(spark, left, spans):
         hits = [j for rk, s, e, j in right if k is not None and rk == k and s <= t < e]
         want += [(i, j) for j in hits] or [(i, None)]
     assert rows == sorted(want, key=repr)
+
+
+def test_joins_of_a_key_with_very_many_versions(spark):
+    """300,000 versions and as many probes of one key: comparing all pairs would take hours."""
+    from pyspark.sql import functions as F
+
+    n = 300_000
+    hour = lambda c: F.timestamp_seconds(1_000_000_000 + 3600 * c)
+    versions = spark.range(n).select(F.lit("k").alias("k"), hour(F.col("id")).alias("s"), hour(F.col("id") + 1).alias("e"), "id")
+    probes = spark.range(n).select(F.lit("k").alias("k"), (hour(F.col("id")) + F.expr("interval 5 minutes")).alias("t"), F.col("id").alias("want"))
+    assert asof_join(probes, versions.drop("e"), ["k"], "t", "s", "inner").where("id = want").count() == n
+    assert interval_join(probes, versions, ["k"], "t", "s", "e", "inner").where("id = want").count() == n

@@ -14,7 +14,7 @@ from vaultframe.operators.temporal import (
     after_watermark,
     asof_join,
     first_successor,
-    interval_join,
+    latest_at,
     latest_per_key,
     open_end_date,
     open_end_ts,
@@ -313,8 +313,8 @@ def versioned_fact(
     """Sales lines, one row per measure version, with context as of its load.
 
     Versions at or after the stored greatest ``valid_from`` are (re)built:
-    the order's latest version and customer link loaded by then (two as-of
-    joins on the order key, sharing its partitioning), the customer version
+    the order's latest version and customer link loaded by then (both looked up
+    together, once per order and load), the customer version
     covering the load date as the dimension knew it when the row was last
     written, and the product and calendar keys. With ``existing`` the result
     is the merge change set: rebuilt rows plus superseded current rows.
@@ -328,38 +328,30 @@ def versioned_fact(
         "sales_key",
         "inner",
     )
-    orders = order_sat.select(
-        "h_order_pk", F.col("load_ts").alias("_order_ts"), "order_date", F.col("hashdiff").alias("_order_hd")
-    )
-    with_order = asof_join(base, orders, ["h_order_pk"], "valid_from", "_order_ts", "inner", [F.desc("_order_hd")])
-    # The largest join runs once: both the list of loads and the rows below read its result.
+    # Read three times below, so the join of lines and links runs once.
     checkpoint_root(spark)
-    with_order = with_order.checkpoint()
+    base = base.checkpoint()
+    orders = latest_per_key(order_sat.select("h_order_pk", "load_ts", "order_date", "hashdiff"), ["h_order_pk", "load_ts"], [F.desc("hashdiff")])
+    links = latest_per_key(order_link.select("h_order_pk", "load_ts", "h_customer_pk"), ["h_order_pk", "load_ts"], [F.desc("h_customer_pk")])
+    context = latest_at(base, ["h_order_pk"], "valid_from", {"order": (orders, "load_ts"), "link": (links, "load_ts")}).where("order is not null")
+    context = context.select("h_order_pk", F.col("_asked").alias("valid_from"), "order.order_date", "link.h_customer_pk").checkpoint()
     # Only loads whose versions reach the fact move its greatest valid_from, so
     # only they end the reprocessing of earlier versions.
-    fact_runs = distinct_instants(with_order, "valid_from")
-    schedule = write_schedule(fact_runs, batch_runs, since)
-    links = order_link.select("h_order_pk", F.col("load_ts").alias("_link_ts"), "h_customer_pk")
-    with_customer = asof_join(
-        with_order, links, ["h_order_pk"], "valid_from", "_link_ts", "left", [F.desc("h_customer_pk")]
-    )
-    iv = validity_intervals(with_customer, ["sales_key"], "valid_from", "_next_from", None, F.lit(None).cast("timestamp"))
-    plan = spark.createDataFrame(schedule, "valid_from timestamp, _write_ts timestamp") if schedule else None
-    if plan is None:
+    schedule = write_schedule(distinct_instants(context, "valid_from"), batch_runs, since)
+    if not schedule:
         return spark.createDataFrame([], _fact_schema())
+    plan = spark.createDataFrame(schedule, "valid_from timestamp, _write_ts timestamp")
     if len(schedule) <= MAX_BROADCAST_RUNS:
         plan = F.broadcast(plan)
-    timed = iv.join(plan, "valid_from", "inner").withColumn(
-        "_probe_ts",
-        F.least(
-            F.col("_write_ts"),
-            F.expr("date_trunc('DAY', valid_from) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND"),
-        ),
-    )
+    with_customer = base.join(context, ["h_order_pk", "valid_from"])
+    iv = validity_intervals(with_customer, ["sales_key"], "valid_from", "_next_from", None, F.lit(None).cast("timestamp"))
+    timed = iv.join(plan, "valid_from", "inner")
+    day_end = F.expr("date_trunc('DAY', valid_from) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND")
+    asked = context.select("h_customer_pk", "valid_from").distinct().join(plan, "valid_from").withColumn("_probe_ts", F.least("_write_ts", day_end))
     pit = pit_customer.select(F.col("hk_customer").alias("h_customer_pk"), F.col("as_of_ts").alias("_pit_ts"))
+    known = asof_join(asked, pit, ["h_customer_pk"], "_probe_ts", "_pit_ts", "inner").select("h_customer_pk", "valid_from", "_pit_ts")
     # Guest orders share one customer key and large accounts hold many lines: the join must be able to split them.
-    pit = work_table(validity_intervals(pit, ["h_customer_pk"], "_pit_ts", "_pit_to", None), "customer-intervals")
-    with_dim = interval_join(timed, pit, ["h_customer_pk"], "_probe_ts", "_pit_ts", "_pit_to", "left")
+    with_dim = timed.join(work_table(known, "customer-versions"), ["h_customer_pk", "valid_from"], "left")
     products = dim_product.select("h_product_pk", "product_key")
     calendar = F.broadcast(dim_date.select(F.col("date_key").alias("order_date"), F.col("date_key").alias("order_date_key")))
     rows = (

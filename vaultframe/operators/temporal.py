@@ -1,11 +1,10 @@
 """Temporal building blocks: newest row per key, validity intervals, as-of and interval joins.
 
 All of them partition by an entity key, so they scale with the number of
-keys. The as-of join is written as an equi join on the key with a range
-condition against the right side's validity intervals: every probe matches
-at most one interval, the output never exceeds the probe side, and a key
-that holds a large share of the probes is split by adaptive execution's
-skew handling instead of landing in one window task.
+keys. Both joins first answer each distinct (key, time) that the left side
+asks for, and then join the answers back by equality. So work grows with the
+rows on both sides, however many versions a key has, and a key that holds a
+large share of the left rows is split by adaptive execution's skew handling.
 """
 
 from __future__ import annotations
@@ -82,6 +81,18 @@ def _key_condition(left_keys: Sequence[str], right_keys: Sequence[str]) -> Colum
     return cond
 
 
+def _attach(left: DataFrame, answers: DataFrame, on: Sequence[str], at: str, how: str) -> DataFrame:
+    """Join ``answers`` (keys, ``_asked`` and the columns to add) to the left rows with their key and time."""
+    names = {k: f"_r_{k}" for k in on}
+    answers = answers.withColumnsRenamed(names)
+    cond = _key_condition([*on, at], [*names.values(), "_asked"])
+    return left.join(answers, cond, how).drop(*names.values(), "_asked")
+
+
+# Cell widths of the time grid: powers of two of a microsecond, from 72 minutes to 36 years and all time.
+GRID_LEVELS = (32, 35, 38, 41, 44, 47, 50, 63)
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -93,17 +104,52 @@ def interval_join(
 ) -> DataFrame:
     """Join where the keys match and ``start <= at < end`` (NULL ``end`` is open).
 
-    ``on`` names key columns present on both sides. The equality keeps the
-    join a partitioned equi join; the range is its residual condition.
+    ``on`` names key columns present on both sides; intervals of a key may overlap.
+    Times lie on a grid whose cells come in several widths. An interval is entered
+    where cells are at least as wide as it is long, so in two of them at most, however
+    long it is or if it has no end. A time is looked up in its cell of each width, and
+    so is compared only with intervals near it.
+    """
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    length = F.when(F.col(end).isNotNull(), micros(end) - micros(start))
+    level = F.lit(GRID_LEVELS[-1])
+    for bits in GRID_LEVELS[-2::-1]:
+        level = F.when(length <= 1 << bits, F.lit(bits)).otherwise(level)
+    cell = lambda time: F.call_function("shiftright", time, F.col("_level"))
+    entered = right.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))).withColumn("_level", level)
+    cells = F.array_distinct(F.array(cell(micros(start)), cell(F.coalesce(micros(end) - 1, micros(start)))))
+    # an interval without an end reaches from the cell of its start to that of all later times
+    cells = F.when(F.col("_level") == GRID_LEVELS[-1], F.array(F.lit(0).cast("long"))).otherwise(cells)
+    entered = entered.withColumn("_cell", F.explode(cells))
+
+    asked = left.select(*on, F.col(at).alias("_asked")).distinct().withColumn("_level", F.explode(F.array(*map(F.lit, GRID_LEVELS))))
+    looked = F.when(F.col("_level") == GRID_LEVELS[-1], F.lit(0).cast("long")).otherwise(cell(micros("_asked")))
+    met = asked.withColumn("_cell", looked).join(entered, [*on, "_level", "_cell"])
+    met = met.where((F.col("_asked") >= F.col(start)) & (F.col(end).isNull() | (F.col("_asked") < F.col(end))))
+    return _attach(left, met.drop("_level", "_cell"), on, at, how)
+
+
+def latest_at(asked: DataFrame, on: Sequence[str], at: str, sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """For every distinct key and time in ``asked``, the latest row of each source at or before that time.
+
+    ``sources`` maps a name to a DataFrame, which has the key columns ``on`` and one row per
+    key and time, and to its time column. Returns the keys, ``_asked`` and for each source a
+    struct of its other columns (NULL if it has no such row). All sources and the times asked
+    for go through one sorted stream per key, which holds each distinct time once per source.
     """
-    renamed = right
-    rkeys = []
-    for k in on:
-        rk = f"_r_{k}"
-        renamed = renamed.withColumnRenamed(k, rk)
-        rkeys.append(rk)
-    cond = _key_condition(on, rkeys) & (F.col(at) >= F.col(start)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))
-    return left.join(renamed, cond, how).drop(*rkeys)
+    others = {name: [c for c in df.columns if c not in on] for name, (df, _) in sources.items()}
+    row = {name: F.struct(*others[name]) for name in sources}
+    empty = {name: F.lit(None).cast(df.select(row[name].alias("r")).schema["r"].dataType) for name, (df, _) in sources.items()}
+    stream = asked.select(*on, F.col(at).alias("_asked")).distinct().select("*", F.lit(True).alias("_wanted"), *[empty[n].alias(n) for n in sources])
+    for name, (df, time) in sources.items():
+        known = df.where(F.col(time).isNotNull())
+        for k in on:
+            known = known.where(F.col(k).isNotNull())
+        columns = [(row[n] if n == name else empty[n]).alias(n) for n in sources]
+        stream = stream.unionByName(known.select(*on, F.col(time).alias("_asked"), F.lit(False).alias("_wanted"), *columns))
+    so_far = Window.partitionBy(*on).orderBy("_asked").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = stream.select(*on, "_asked", "_wanted", *[F.last(n, ignorenulls=True).over(so_far).alias(n) for n in sources])
+    return found.where("_wanted").drop("_wanted")
 
 
 def asof_join(
@@ -121,17 +167,13 @@ def asof_join(
     are carried. When several right rows share a key and time, the first
     under ``right_order`` is used. ``how='left'`` keeps probes without a
     match (right columns NULL); ``how='inner'`` drops them. Right rows with
-    a NULL key or time never match.
+    a NULL key or time never match. The left side is read twice, so store it
+    first if it is costly.
     """
-    r = right.where(F.col(right_ts).isNotNull())
-    for k in on:
-        r = r.where(F.col(k).isNotNull())
     if right_order:
-        r = latest_per_key(r, [*on, right_ts], list(right_order))
-    w = Window.partitionBy(*on).orderBy(right_ts)
-    r = r.withColumn("_asof_to", F.lead(right_ts).over(w))
-    out = interval_join(left, r, on, left_ts, right_ts, "_asof_to", how)
-    return out.drop("_asof_to")
+        right = latest_per_key(right, [*on, right_ts], list(right_order))
+    found = latest_at(left, on, left_ts, {"_right": (right, right_ts)}).where("_right is not null")
+    return _attach(left, found.select(*on, "_asked", "_right.*"), on, left_ts, how)
 
 
 def high_water_mark(df: DataFrame | None, col: str, floor=None):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vaultframe.functions.times import distinct_instants, from_micros
 from vaultframe.functions.hashing import hashdiff as hashdiff_of
 from vaultframe.functions.parsing import parse_whole_number
-from vaultframe.operators.temporal import asof_join, interval_join, latest_per_key, validity_intervals
+from vaultframe.operators.temporal import latest_per_key, validity_intervals
 
 # A run list longer than this is joined with a shuffle instead of broadcast.
 MAX_BROADCAST_RUNS = 100_000
@@ -366,13 +366,19 @@ def load_business_satellite_latest(hub: DataFrame, master: DataFrame) -> DataFra
 EFF_COLUMNS = ["h_order_pk", "record_source", "order_status", "effective_from", "load_ts", "effective_to"]
 
 
-def effectivity_satellite(order_sat: DataFrame, order_link: DataFrame) -> DataFrame:
-    """Status intervals per (order, record source), recomputed in full.
+def effectivity_satellite(order_sat: DataFrame, order_link: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Status intervals per (order, record source), of all orders or of those with rows loaded from ``since`` on.
+
+    An order without new versions or links keeps its intervals, so a merge needs the others alone.
 
     Only versions whose (order, record source) occurs in the link count; a
     semi join keeps an order linked to several customers from doubling its
     rows. Every stored version opens an interval, even with an unchanged status.
     """
+    keys = ["h_order_pk", "record_source"]
+    if since is not None:
+        new = [df.where(F.col("load_ts") >= F.lit(since)).select(*keys) for df in (order_sat, order_link)]
+        order_sat = order_sat.join(new[0].unionByName(new[1]).distinct(), keys, "left_semi")
     linked = order_sat.join(
         order_link.select("h_order_pk", "record_source").distinct(), ["h_order_pk", "record_source"], "left_semi"
     )
@@ -433,13 +439,13 @@ PIT_ORDER_COLUMNS = ["h_order_pk", "record_source", "as_of_ts", "eff_load_ts", "
 
 
 def build_interval_pit(eff: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """At every interval start, the interval of the same order and source in force."""
+    """At every interval start, the interval of the same order and source in force.
+
+    Intervals of an order don't overlap, so that is the one that starts.
+    """
     keys = ["h_order_pk", "record_source"]
-    instants = eff.select(*keys, F.col("effective_from").alias("as_of_ts")).distinct()
-    intervals = eff.select(*keys, "effective_from", "effective_to", F.col("load_ts").alias("eff_load_ts"))
-    matched = interval_join(instants, intervals, keys, "as_of_ts", "effective_from", "effective_to", "left")
-    best = latest_per_key(matched, [*keys, "as_of_ts"], [F.desc("effective_from")])
-    pit = best.select(*keys, "as_of_ts", "eff_load_ts", F.col("as_of_ts").alias("load_ts"))
+    start = F.col("effective_from")
+    pit = eff.select(*keys, start.alias("as_of_ts"), F.col("load_ts").alias("eff_load_ts"), start.alias("load_ts"))
     if existing is not None:
         pit = pit.join(existing.select(*keys, "as_of_ts"), [*keys, "as_of_ts"], "left_anti")
     return pit.select(*PIT_ORDER_COLUMNS)
@@ -449,12 +455,9 @@ PIT_ORDER_CUSTOMER_COLUMNS = ["h_order_pk", "h_customer_pk", "record_source", "a
 
 
 def build_link_pit(link: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """At every link load, the latest row of that relationship loaded by then."""
+    """At every link load, the latest row of that relationship loaded by then: the one just loaded."""
     keys = ["h_order_pk", "h_customer_pk", "record_source"]
-    probes = link.select(*keys, F.col("load_ts").alias("as_of_ts")).distinct()
-    versions = link.select(*keys, F.col("load_ts").alias("link_load_ts"))
-    matched = asof_join(probes, versions, keys, "as_of_ts", "link_load_ts", "left")
-    pit = matched.select(*keys, "as_of_ts", "link_load_ts", F.col("as_of_ts").alias("load_ts"))
+    pit = link.select(*keys, *[F.col("load_ts").alias(c) for c in ("as_of_ts", "link_load_ts", "load_ts")]).distinct()
     if existing is not None:
         pit = pit.join(existing.select(*keys, "as_of_ts"), [*keys, "as_of_ts"], "left_anti")
     return pit.select(*PIT_ORDER_CUSTOMER_COLUMNS)

@@ -278,7 +278,8 @@ class VaultBuild:
         )
 
     def _build_eff_sat_order_status(self) -> DataFrame:
-        return vault.effectivity_satellite(self.table("sat_order_core"), self.table("lnk_order_customer"))
+        since = self.batch_runs[0] if self.batch_runs and self.existing("eff_sat_order_status") is not None else None
+        return vault.effectivity_satellite(self.table("sat_order_core"), self.table("lnk_order_customer"), since)
 
     def _build_pit_customer(self) -> DataFrame:
         return vault.customer_pit(

@@ -10,6 +10,7 @@ committed is rejected: strict load-time watermarks would otherwise skip it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime, timedelta
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from vaultframe.functions.times import from_micros, instant, micros
 from vaultframe.operators.quality import union_all
 from vaultframe.plans.build import TABLE_NAMES, LoadOptions, VaultBuild, WarehouseStore
-from vaultframe.sources.feeds import Admitted, Feeds, admit, delivered_files
+from vaultframe.sources.feeds import Admitted, Feeds, admit, delivered_files, read_master_list
 from vaultframe.sources.tables import Warehouse, checkpoint_root
 
 
@@ -134,6 +135,19 @@ def incremental_load(
     return table_counts(warehouse)
 
 
+def load_master_lists(spark: SparkSession, warehouse: Warehouse, lists: Mapping[datetime, str]) -> DataFrame:
+    """Load hand-kept CSV master lists into the table ``customer_master``, in order of their run.
+
+    Each list replaces the whole table, so rows that left the list are gone and loading a
+    list again changes nothing. Returns the stored table.
+    """
+    if not lists:
+        raise ValueError("no master list to load")
+    for run, path in sorted(lists.items()):
+        table = warehouse.replace("customer_master", read_master_list(spark, path), run_tag(run))
+    return table
+
+
 def load_run_by_run(
     spark: SparkSession, feeds: Feeds, warehouse: Warehouse, options: LoadOptions | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ decisions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -123,18 +124,28 @@ def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), FEED_SCHEMAS[name])
 
 
-def read_master_csv(spark: SparkSession, path: str, runs: list[datetime]) -> DataFrame:
-    """A static, headed CSV master list (customer_id, segment, vip_flag, manager_id)
-    delivered unchanged with every run in ``runs``, shaped like ``master_feed``.
+def read_master_list(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV master list: customer_id, segment, vip_flag and manager_id, one row per record.
 
-    Keys stay text as typed, so the lenient key match applies to them too.
+    Text in double quotes may hold commas, line breaks and doubled quotes; an empty cell is
+    NULL. Keys stay text as typed, so the lenient key match applies to them too.
     """
-    csv_schema = T.StructType([f for f in MASTER_FEED.fields if f.name not in FILE_COLUMNS])
-    listing = spark.read.csv(path, schema=csv_schema, header=True)
-    if not runs:
-        return conform(listing.limit(0), MASTER_FEED)
-    stamped = listing.withColumn("extract_ts", F.explode(F.array(*[F.lit(r).cast("timestamp") for r in sorted(runs)])))
-    return conform(stamped.withColumn("arrived_at", F.col("extract_ts")), MASTER_FEED)
+    schema = T.StructType([f for f in MASTER_FEED.fields if f.name not in FILE_COLUMNS])
+    return spark.read.csv(path, schema=schema, header=True, multiLine=True, escape='"', lineSep="\n", mode="FAILFAST")
+
+
+def read_master_csv(spark: SparkSession, path: str, runs: list[datetime]) -> DataFrame:
+    """A static CSV master list delivered unchanged with every run in ``runs``, shaped like ``master_feed``."""
+    return read_master_lists(spark, {run: path for run in runs})
+
+
+def read_master_lists(spark: SparkSession, lists: Mapping[datetime, str]) -> DataFrame:
+    """The CSV master lists of several runs, shaped like ``master_feed``, so that a load can take them instead."""
+    out = conform(spark.createDataFrame([], MASTER_FEED), MASTER_FEED)
+    for run, path in sorted(lists.items()):
+        stamped = read_master_list(spark, path).withColumn("extract_ts", F.lit(run).cast("timestamp"))
+        out = out.unionByName(conform(stamped.withColumn("arrived_at", F.col("extract_ts")), MASTER_FEED))
+    return out
 
 
 @dataclass(frozen=True)
