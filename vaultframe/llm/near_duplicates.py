@@ -143,40 +143,52 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_ngrams long, set_a long, set_b long, keys array<long>")
 
 
-def _shared_keys(sets: DataFrame) -> DataFrame:
-    """doc_id and key for the keys of `sets` (doc_id, keys) that another set has too, and a few more.
+def _shared_keys(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """doc_id and key for the keys that another of the sets in `nodes` has too, and a few more.
 
-    Most keys belong to one set alone. Their leading bits are counted first, which takes little room, and
-    only keys whose leading bits occur again are written and shuffled with their documents.
+    `sets` has the columns doc_id, keys and id_hash. Most keys belong to one set alone. Their leading bits
+    are counted first, which takes little room, and only keys whose leading bits occur again are written
+    and shuffled with their documents.
     """
-    leading = F.col("key").bitwiseAND(F.lit(-1 << (64 - LEADING_BITS)))
-    again = sets.select(F.explode("keys").alias("key")).groupBy(leading.alias("leading")).agg(F.count("*").alias("n")).where("n > 1").select("leading")
-    met = sets.sparkSession.sparkContext.broadcast(hash_filter(again))
+    share = sets.sparkSession.sparkContext.broadcast
+    wanted = share(hash_filter(nodes))
+    leading = np.uint64((2**LEADING_BITS - 1) << (64 - LEADING_BITS))
+
+    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        lists = batch.column(1)
+        owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+        chosen = wanted.value.passes(batch.column(2).to_numpy().view(np.uint64))[owner]
+        return owner[chosen], lists.flatten().to_numpy().view(np.uint64)[chosen]
+
+    def leading_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array((keys_of(batch)[1] & leading).view(np.int64))], ["leading"])
+
+    again = sets.mapInArrow(leading_bits, "leading long").groupBy("leading").agg(F.count("*").alias("n")).where("n > 1").select("leading")
+    met = share(hash_filter(again))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            keys = lists.flatten()
-            shared = np.flatnonzero(met.value.passes(keys.to_numpy().view(np.uint64)))
-            owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[shared])), keys.take(pa.array(shared))], ["doc_id", "key"])
+            owner, keys = keys_of(batch)
+            shared = met.value.passes(keys)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[shared])), pa.array(keys[shared].view(np.int64))], ["doc_id", "key"])
 
     return sets.mapInArrow(keep, "doc_id long, key long")
 
 
-def _ngrams(docs: DataFrame, length: int) -> DataFrame:
-    """All columns but text, with the n-gram hashes of the text."""
-    rest = [c for c in docs.columns if c != "text"]
+def _ngrams(texts: DataFrame, length: int, ids: DataFrame) -> DataFrame:
+    """doc_id and the n-gram hashes of the documents whose hashed id is in `ids`, and of a few more."""
+    wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, content, offsets in text_slices(batch.column(batch.schema.get_field_index("text"))):
+            batch = batch.filter(pa.array(wanted.value.passes(batch.column(2).to_numpy().view(np.uint64))))
+            for first, end, content, offsets in text_slices(batch.column(1)):
                 grams, bounds = ngram_sets(content, offsets, length)
                 lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(grams.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c))[first:end] for c in rest), lists], [*rest, "ngrams"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], lists], ["doc_id", "ngrams"])
 
-    fields = ", ".join(f"{c} {t}" for c, t in docs.dtypes if c != "text")
-    return docs.mapInArrow(sets, f"{fields}, ngrams array<long>")
+    return texts.select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash")).mapInArrow(sets, "doc_id long, ngrams array<long>")
 
 
 def link_within_block(nodes: np.ndarray, family: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -229,13 +241,14 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     id are one node; null ids are returned without a group.
     """
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
+    hashed = F.xxhash64("doc_id").alias("id_hash")
     described = stored(_describe(texts, length, percent), "ngram-sets")
     filled = described.where("n_ngrams > 0 and doc_id is not null")
     # of equal sets, one stands for all
     sets = stored(filled.groupBy("n_ngrams", "set_a", "set_b").agg(F.min("doc_id").alias("node")), "distinct-sets")
     members = stored(filled.select("doc_id", "n_ngrams", "set_a", "set_b").join(sets, ["n_ngrams", "set_a", "set_b"]).select("doc_id", "node"), "members")
-    nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    keys = stored(_shared_keys(filled.select("doc_id", "keys").join(nodes, "doc_id", "left_semi")), "keys")
+    nodes = sets.select(F.col("node").alias("doc_id")).select(hashed).distinct()
+    keys = stored(_shared_keys(filled.select("doc_id", "keys", hashed), nodes), "keys")
     smallest = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("key", "first")
     smallest = stored(smallest, "shared-keys")
     candidates = keys.join(smallest, "key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
@@ -248,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     placed = stored(placed.select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks", "block", "n"), "families")
     # families that fit in one block share tasks
     small = (placed.where("blocks = 1").agg(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS + 1
-    rows = _ngrams(texts.join(placed.drop("n"), "doc_id"), length)
+    rows = _ngrams(texts, length, placed.select(hashed).distinct()).join(placed.drop("n"), "doc_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = rows.select("doc_id", "family", "ngrams", "blocks", "block", other.alias("other"))
     cell = F.when(F.col("blocks") == 1, F.struct(F.lit(-1).cast("long").alias("family"), F.pmod(F.xxhash64("family"), F.lit(small)).cast("int").alias("i"), F.lit(0).alias("j")))
