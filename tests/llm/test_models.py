@@ -158,3 +158,14 @@ def test_usual_wordings_of_licences(spark):
     ]
     found = scan_licenses(spark.createDataFrame([(str(i), text) for i, (text, _) in enumerate(files)], "path string, text string"))
     assert {int(r.path): r.license for r in found.collect()} == {i: name for i, (_, name) in enumerate(files)}
+
+
+def test_counts_beyond_32_bits(spark, monkeypatch):
+    """Each block is made to report 100,000 times as many words, so that one occurs 3.6 billion times."""
+    docs = spark.createDataFrame([(i, "a " * 3000 + "b " * 1000) for i in range(12)], "doc_id long, text string")
+    monkeypatch.setattr(fluency, "BLOCK_BYTES", 2000)
+    plain = fluency.corpus_scores(docs, order=1).first().log_score
+    distinct = fluency._distinct
+    monkeypatch.setattr(fluency, "_distinct", lambda grams: (distinct(grams)[0], distinct(grams)[1] * 100_000))
+    more = fluency.corpus_scores(docs, order=1).first().log_score
+    assert more - plain == pytest.approx(4000 * math.log(100_000))

@@ -19,7 +19,7 @@ from vaultframe.llm.text_arrays import WHITESPACE, find_words, hash_runs, mix, t
 BLOCK_BYTES = 16 << 20
 
 ASKED = "block int, bucket int, keys array<long>, counts array<int>"
-TOTALS = "block int, bucket int, totals array<int>"
+TOTALS = "block int, bucket int, totals array<long>"
 SUMS = "doc_id long, n_words long, known double, n_plain long"
 
 
@@ -79,7 +79,7 @@ def corpus_scores(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_cou
         _, which = np.unique(keys.flatten().to_numpy(), return_inverse=True)
         total = np.bincount(which, counts.flatten().to_numpy())[which] if len(which) else np.zeros(0)
         bounds = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())]).astype(np.int32)
-        totals = pa.ListArray.from_arrays(bounds, pa.array(np.minimum(total, 2**31 - 1).astype(np.int32)))
+        totals = pa.ListArray.from_arrays(bounds, pa.array(total.astype(np.int64)))
         return pa.table([group["block"], group["bucket"], totals], ["block", "bucket", "totals"])
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
