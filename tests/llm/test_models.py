@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultframe.llm import fluency, jobs
+from vaultframe.llm import nearest_vectors as neighbours
 from vaultframe.llm.license_scan import license_texts, scan_licenses
 from vaultframe.llm.nearest_vectors import nearest_vectors
 from vaultframe.llm.span_tagger import chain_marginals
@@ -104,13 +105,33 @@ def test_nearest_vectors(spark, small_tables):
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found == {q: n for q, n in exact_neighbours(odd, range(12), 2).items() if n}
     assert nearest_vectors(made, made.where("false")).count() == 0
+    assert nearest_vectors(made.where("false"), made).count() == 0
 
     vectors = jobs.table(spark, small_tables, "embeddings")
     exact = exact_neighbours([(r.vec_id, r.embedding) for r in vectors.collect()], range(0, 10**6, 50), 5)
     rows = jobs.similar_vectors(spark, small_tables).collect()
+    assert len(rows) == sum(map(len, exact.values()))
     assert sum(r.vec_id in exact[r.query_id] for r in rows) >= 0.9 * sum(map(len, exact.values()))
 
 
+def test_short_tables_give_all_their_vectors(spark, monkeypatch):
+    """Made-up vectors that share no bucket, and ids that repeat: with an equal vector, and with another one."""
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 40)
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 0.1, 1.0]), (4, [-1.0, 0.2, 0.0])]
+    repeated = rows + [rows[2]] * 9 + [(4, [1.0, 1.0, 0.0])]
+    for table in (rows, repeated):
+        made = spark.createDataFrame(table, "vec_id long, embedding array<double>").withColumn("rank", F.lit(0))
+        found = nearest_vectors(made, made.where("vec_id < 4"), k=5).collect()
+        best = {}
+        for (i, a), (j, b) in product(table, table):
+            if i != j and i < 4:
+                cosine = float(np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b))
+                best[i, j] = max(cosine, best.get((i, j), -2))
+        assert len(found) == 9
+        assert {(r.query_id, r.vec_id): r.score for r in found} == pytest.approx(best)
+        assert [r.rank for r in sorted(found, key=lambda r: (r.query_id, -r.score, r.vec_id))] == [1, 2, 3] * 3
+
+
 def test_licences_come_from_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),

@@ -2,12 +2,14 @@
 
 Unit vectors are projected on random directions and cut into cells of fixed width; a bucket is a
 combination of cells. A query looks in its own bucket and in those next to it that most likely hold
-near vectors, in every table, and all vectors found are ranked by their exact cosine.
+near vectors, in every table, and all vectors found are ranked by their exact cosine. A query that
+meets too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -15,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultframe.llm.storage import stored
 from vaultframe.llm.text_arrays import mix, ragged
 
-#: Queries that travel to the tasks at once; more queries take more passes over the vectors.
-BLOCK_QUERIES = 50_000
+FOUND = "query_id long, vec_id long, score double"
+
+#: Bytes of query vectors that travel to the tasks at once; more queries take more passes over the vectors.
+BLOCK_BYTES = 32 << 20
 CHUNK_VECTORS = 10_000
 
 
@@ -86,9 +91,14 @@ def meeting(buckets: np.ndarray, probes: np.ndarray) -> np.ndarray:
 
 
 def _first_copies(ids: np.ndarray, matrix: np.ndarray, most: int) -> np.ndarray:
-    """Rows to compare: of equal vectors, the `most` with the smallest ids, since ties go to smaller ids."""
+    """Rows to compare: of equal vectors, the `most` with the smallest ids, since ties go to smaller ids.
+
+    An id that repeats with an equal vector counts once.
+    """
     order = np.argsort(ids, kind="stable")
     _, group = np.unique(np.ascontiguousarray(matrix[order] + 0.0).view(f"V{matrix.shape[1] * 8}").ravel(), return_inverse=True)
+    _, one_each = np.unique(np.stack([group, ids[order]]), axis=1, return_index=True)
+    order, group = order[one_each], group[one_each]
     by_group = np.argsort(group, kind="stable")
     place = np.arange(len(group)) - np.searchsorted(group[by_group], group[by_group])
     return order[by_group[place < most]]
@@ -110,44 +120,57 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, tables:
 
     Both tables hold an id and an array of numbers. Vectors that are null or zero, hold nulls or values
     that aren't finite, or differ in length from the query's take no part. Of equal cosines the smaller
-    id comes first. `queries` may be of any size: they are compared in blocks. Each task ranks the
-    vectors of its own part, so very common vectors do no harm.
+    id comes first. Rows that share an id count as one, with the best of their cosines. A query whose
+    buckets hold fewer than `k` vectors is compared with all vectors, so a list is shorter only where
+    there are fewer. `queries` may be of any size: they are compared in blocks, and each block's result
+    is stored before the next one is read. Each task ranks the vectors of its own part, so very common
+    vectors do no harm.
 
     Returns query_id, rank (from 1), vec_id and score (the exact cosine in double precision).
     """
-    wanted = queries.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null and vector is not null")
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null")
-    lengths = [r[0] for r in wanted.select(F.size("vector")).where("size(vector) > 0").distinct().collect()]
-    found = None
-    for length in lengths:
-        same = wanted.where(F.size("vector") == length)
-        blocks = -(-same.count() // BLOCK_QUERIES)
+    as_rows = lambda table: table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null and size(vector) > 0")
+    wanted, rows = as_rows(queries), as_rows(vectors)
+    found = []
+    for length, count in wanted.groupBy(F.size("vector")).count().collect():
+        hashing = BucketTables(length, tables, hashes, width, probes)
+        blocks = -(-count * length * 8 // BLOCK_BYTES)
         for block in range(blocks):
-            table = same.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
+            table = wanted.where((F.size("vector") == length) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).toArrow()
             matrix, which = _as_matrix(table["vector"].combine_chunks(), length)
-            part = rows.mapInArrow(_ranker(matrix, table["id"].to_numpy()[which], k, BucketTables(length, tables, hashes, width, probes)), "query_id long, vec_id long, score double")
-            found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+            ids = table["id"].to_numpy()[which]
+            hashed = stored(rows.mapInArrow(_ranker(matrix, ids, k, hashing), FOUND), "neighbours")
+            enough = hashed.groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).where(F.col("n") >= k).select("query_id").toArrow()
+            few = ~np.isin(ids, enough["query_id"].to_numpy())
+            found.append(hashed)
+            if few.any():
+                found.append(stored(rows.mapInArrow(_ranker(matrix[few], ids[few], k, None), FOUND), "neighbours"))
+    every = reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    once = every.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _ranker(queries: np.ndarray, ids: np.ndarray, k: int, hashing: BucketTables) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: the k best vectors of its part for every query."""
+def _ranker(queries: np.ndarray, ids: np.ndarray, k: int, hashing: BucketTables | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function: the k best vectors of its part for every query, among those met in a bucket or all."""
     norms = np.sqrt((queries * queries).sum(axis=1))
 
-    def compare(first: int, end: int, probes: np.ndarray, buckets: np.ndarray, vec_ids: np.ndarray, matrix: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The best candidates of queries first .. end - 1 in one chunk of vectors."""
-        met = meeting(buckets, probes) & (ids[first:end, None] != vec_ids[None, :])
-        rough = np.where(met, (queries[first:end] @ matrix.T) / (norms[first:end, None] * sizes[None, :]), -2)
-        least = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(end - first, -1.5)
-        query, vec = np.nonzero(rough >= np.maximum(least - 1e-9, -1.5)[:, None])
-        # a fixed order of summation, so that equal vectors get equal scores
-        score = np.einsum("ij,ij->i", queries[first + query], matrix[vec]) / (norms[first + query] * sizes[vec])
-        return first + query, vec_ids[vec], score
+    def compare(first: int, met: np.ndarray, vec_ids: np.ndarray, matrix: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cosines of the pairs met, for queries from `first` on (rows) and one chunk of vectors (columns)."""
+        query, vec = np.nonzero(met & (ids[first : first + len(met), None] != vec_ids[None, :]))
+        score = np.empty(len(query))
+        for at in range(0, len(query), 100_000):
+            part = slice(at, at + 100_000)
+            # a fixed order of summation, so that equal vectors get equal scores
+            score[part] = np.einsum("ij,ij->i", queries[first + query[part]], matrix[vec[part]])
+        return first + query, vec_ids[vec], score / (norms[first + query] * sizes[vec])
 
     def best(query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The k best vectors of each query; of rows with one id, the best."""
+        order = np.lexsort((-score, vec, query))
+        query, vec, score = query[order], vec[order], score[order]
+        new = np.ones(len(query), dtype=bool)
+        new[1:] = (query[1:] != query[:-1]) | (vec[1:] != vec[:-1])
+        query, vec, score = query[new], vec[new], score[new]
         order = np.lexsort((vec, -score, query))
         query, vec, score = query[order], vec[order], score[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
@@ -165,13 +188,13 @@ def _ranker(queries: np.ndarray, ids: np.ndarray, k: int, hashing: BucketTables)
                     continue
                 vec_ids, matrix = vec_ids[some], matrix[some]
                 sizes = np.sqrt((matrix * matrix).sum(axis=1))
-                buckets = hashing.buckets(matrix / sizes[:, None])
+                buckets = hashing.buckets(matrix / sizes[:, None]) if hashing else None
+                chunk = [top]
                 for first in range(0, len(queries), 256):
                     end = min(first + 256, len(queries))
-                    probes = hashing.probe_buckets(queries[first:end] / norms[first:end, None])
-                    found = compare(first, end, probes, buckets, vec_ids, matrix, sizes)
-                    top = tuple(np.concatenate(x) for x in zip(top, found, strict=True))
-                top = best(*top)
+                    met = meeting(buckets, hashing.probe_buckets(queries[first:end] / norms[first:end, None])) if hashing else np.ones((end - first, len(matrix)), dtype=bool)
+                    chunk.append(best(*compare(first, met, vec_ids, matrix, sizes)))
+                top = best(*(np.concatenate(x) for x in zip(*chunk, strict=True)))
         query, vec, score = top
         yield pa.RecordBatch.from_arrays([pa.array(ids[query], pa.int64()), pa.array(vec, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"])
 
