@@ -97,6 +97,16 @@ def test_shared_lines(spark, docs, texts, no_docs, small_tables, real_texts):
     assert drop_shared_lines(no_docs).count() == 0
 
 
+def test_shared_lines_with_repeated_ids_and_clashing_names(spark):
+    """Rows made up for the test: document 1 comes three times, and columns are named like those of inner steps."""
+    rows = [(1, "own\nmenu"), (1, "own\nmenu"), (1, "other\nmenu"), (2, "Menu \nlast"), (None, "menu\nown")]
+    docs = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows], "doc_id long, text string, _id int, id int, key int, _keys int")
+    found = drop_shared_lines(docs, min_docs=2)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
+    kept = [(r.doc_id or 0, r.text, r.n_dropped, r._id, r._keys) for r in found.collect()]
+    assert sorted(kept) == [(0, "own", 1, 1, 4), (1, "other", 1, 1, 4), (1, "own", 1, 1, 4), (1, "own", 1, 1, 4), (2, "last", 1, 1, 4)]
+
+
 def overlaps(texts, items, window):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = defaultdict(set)

@@ -32,20 +32,26 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, id_column: str = "doc
     Returns all columns of `docs` with the new text, plus n_lines (before) and n_dropped. These two
     replace columns of the same names.
     """
+    # longer than any column's name, so that no name made here clashes with one of `docs`
+    own = "_" * (1 + max(map(len, docs.columns)))
+    row_id, row_drops, row_kept = f"{own}id", f"{own}drops", f"{own}kept"
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keys = docs.select(F.col(id_column).alias("_id"), line_keys(text).alias("_keys"))
-    lines = keys.select("_id", F.explode(F.array_distinct("_keys")).alias("_key")).where("_key is not null").select("_id", "_key.a", "_key.b")
-    # written once: the join below then has a shuffle on both sides, which lets Spark split a very common line
-    shared = stored(lines.groupBy("a", "b").agg(F.count_distinct("_id").alias("n")).where(F.col("n") >= min_docs).select("a", "b"), "shared-lines")
-    drops = lines.join(shared, ["a", "b"], "left_semi").groupBy("_id").agg(F.collect_set(F.struct("a", "b")).alias("_drops"))
-    found = docs.drop("n_lines", "n_dropped").join(drops, F.col(id_column).eqNullSafe(F.col("_id")), "left").drop("_id")
+    keys = docs.select(F.col(id_column).alias("id"), F.explode(F.array_distinct(line_keys(text))).alias("key"))
+    lines = keys.where("key is not null").select("id", "key.a", "key.b")
+    # most lines occur once: rows are counted first, without their ids, and ids only for lines that occur often.
+    # What a join meets is written before, so that Spark can split a very common line.
+    often = stored(lines.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("a", "b"), "frequent-lines")
+    found = stored(lines.join(often, ["a", "b"], "left_semi"), "lines-found")
+    shared = stored(found.groupBy("a", "b").agg(F.count_distinct("id").alias("n")).where(F.col("n") >= min_docs).select("a", "b"), "shared-lines")
+    drops = found.join(shared, ["a", "b"], "left_semi").groupBy(F.col("id").alias(row_id)).agg(F.collect_set(F.struct("a", "b")).alias(row_drops))
+    joined = docs.drop("n_lines", "n_dropped").join(drops, F.col(id_column).eqNullSafe(F.col(row_id)), "left")
     pairs = F.arrays_zip(F.split(text, "\n", -1).alias("line"), line_keys(text).alias("key"))
-    kept = F.filter(pairs, lambda p: p["key"].isNull() | ~F.array_contains(F.col("_drops"), p["key"]))
+    kept = F.filter(pairs, lambda p: p["key"].isNull() | ~F.array_contains(F.col(row_drops), p["key"]))
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
-    changed = found.withColumn("_kept", F.when(F.col("_drops").isNotNull(), F.transform(kept, lambda p: p["line"])))
+    changed = joined.withColumn(row_kept, F.when(F.col(row_drops).isNotNull(), F.transform(kept, lambda p: p["line"])))
     return (
         changed.withColumn("n_lines", n_lines.cast("long"))
-        .withColumn("n_dropped", F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
-        .withColumn(text_column, F.when(F.col("_kept").isNull(), text).otherwise(F.array_join("_kept", "\n")))
-        .drop("_drops", "_kept")
+        .withColumn("n_dropped", F.when(F.col(row_kept).isNull(), 0).otherwise(F.col("n_lines") - F.size(row_kept)).cast("long"))
+        .withColumn(text_column, F.when(F.col(row_kept).isNull(), text).otherwise(F.array_join(row_kept, "\n")))
+        .drop(row_id, row_drops, row_kept)
     )
