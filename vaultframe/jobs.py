@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.operators import marts
-from vaultframe.plans import feed_queries, loads, reports
+from vaultframe.plans import feed_queries, history_reports, loads, reports
 from vaultframe.plans.build import LoadOptions, VaultBuild, WarehouseStore
 from vaultframe.plans.staging import as_view
 from vaultframe.session import configure
@@ -103,6 +103,12 @@ def bv_customer_master_sat_latest(spark: SparkSession, feeds_dir: str) -> DataFr
     return loads.fresh_warehouse(spark, "master-latest").append("bv_customer_master_sat_latest", versions, "0")
 
 
+def eff_sat_order_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the periods in which each order belonged to each customer; returns the stored table."""
+    periods = history_reports.order_customer_periods(_build(spark, feeds_dir))
+    return loads.fresh_warehouse(spark, "order-customers").append("eff_sat_order_customer", periods, "0")
+
+
 def dim_date_sunday0(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Calendar with weekdays counted from Sunday 0 (the weekend test then flags Saturday only)."""
     calendar = marts.date_dimension(_build(spark, feeds_dir).table("sat_order_core"), "order_date", "sunday0")
@@ -173,6 +179,9 @@ customer_state_as_of = _report(reports.customer_state_as_of)
 order_status_as_of = _report(reports.order_status_as_of)
 order_customer_as_of = _report(reports.order_customer_as_of)
 customer_dimension_as_of = _report(reports.customer_dimension_as_of)
+load_reconciliation = _report(history_reports.load_reconciliation)
+master_list_changes = _report(history_reports.master_list_changes)
+customer_cohorts = _report(history_reports.customer_cohorts)
 
 
 # ------------------------------------------------------------- feed-level queries

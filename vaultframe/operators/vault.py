@@ -262,7 +262,7 @@ def master_list(master: DataFrame) -> DataFrame:
     ).where(F.col("bk").isNotNull())
 
 
-def _with_master_values(df: DataFrame) -> DataFrame:
+def with_master_values(df: DataFrame) -> DataFrame:
     """Apply defaults to matched (or missing) master values and fingerprint them."""
     seg = F.coalesce(F.col("segment"), F.lit(MASTER_DEFAULTS["segment"]))
     vip = F.coalesce(F.col("vip_flag"), F.lit(MASTER_DEFAULTS["vip_flag"]))
@@ -313,7 +313,7 @@ def _master_points(hub: DataFrame, master: DataFrame, since: datetime | None, un
     ).unionByName(later)
     if since is not None:
         points = points.where(F.col("run") >= F.lit(since))
-    valued = _with_master_values(points.join(masters, ["list_run", "bk"], "left"))
+    valued = with_master_values(points.join(masters, ["list_run", "bk"], "left"))
     return latest_per_key(valued, ["h_customer_pk", "run"], [F.desc("hashdiff")])
 
 
