@@ -157,6 +157,14 @@ def test_licences_come_from_the_nearest_folder(spark):
     }
 
 
+def test_licences_of_files_with_clashing_names_and_of_none(spark):
+    """A file made up for the test, with columns named like those of inner steps."""
+    made = spark.createDataFrame([("a/LICENSE", "MIT License", 1, 2, 3), ("a/b", None, 4, 5, 6)], "path string, text string, folder int, _own int, _given int")
+    found = scan_licenses(made)
+    assert {tuple(r)[:5] for r in found.collect()} == {("a/LICENSE", 1, 2, 3, "MIT"), ("a/b", 4, 5, 6, "MIT")}
+    assert scan_licenses(made.where("false")).count() == 0
+
+
 def test_usual_wordings_of_licences(spark):
     """Files made up for the test, with notices as they are usually written."""
     mit, bsd, gpl = (license_texts()[k] for k in ("MIT", "BSD-3-Clause", "GPL-3.0"))

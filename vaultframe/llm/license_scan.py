@@ -147,8 +147,11 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] = NOTICES, tex
     ways_up = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.array_join(F.concat(F.slice(parts, 1, n), F.array(F.lit(""))), "/"))
     nearest = folders.select("folder", F.explode(ways_up).alias("above")).join(givers, "above").groupBy("folder").agg(F.max_by("given", F.length("above")).alias("_given"))
 
-    own = own.select(F.col("path").alias("_path"), F.struct("path", "license", "similarity").alias("_own"))
+    # longer than any column's name, so that no name made here clashes with one of `files`
+    made = "_" * (1 + max(map(len, files.columns)))
+    own = own.select(F.col("path").alias(f"{made}path"), F.struct("path", "license", "similarity").alias(f"{made}own"))
+    nearest = nearest.select(F.col("folder").alias(f"{made}folder"), F.col("_given").alias(f"{made}given"))
     path = F.col(path_column)
-    found = files.select(*kept).join(own, path == F.col("_path"), "left").join(nearest, _folder(path) == F.col("folder"), "left")
-    source = F.coalesce("_own", "_given")
-    return found.select(*kept, source["license"].alias("license"), source["similarity"].alias("similarity"), source["path"].alias("found_in"), F.when(source.isNotNull(), F.col("_own").isNull()).alias("inherited"))
+    found = files.select(*kept).join(own, path == F.col(f"{made}path"), "left").join(nearest, _folder(path) == F.col(f"{made}folder"), "left")
+    source = F.coalesce(f"{made}own", f"{made}given")
+    return found.select(*kept, source["license"].alias("license"), source["similarity"].alias("similarity"), source["path"].alias("found_in"), F.when(source.isNotNull(), F.col(f"{made}own").isNull()).alias("inherited"))
