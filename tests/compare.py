@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ["customer_feed", "order_feed", "line_feed", "master_feed"]
+FEEDS = ["customer_feed", "order_feed", "line_feed", "master_feed", "delete_feed"]
 
 
 def canonical(value):

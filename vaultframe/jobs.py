@@ -2,7 +2,7 @@
 
 Every job reads ``customer_feed``, ``order_feed``, ``line_feed`` and
 ``master_feed`` (Parquet) from ``feeds_dir``, admits their files and returns
-a DataFrame. Jobs over the history rebuild it in one pass from all admitted
+a DataFrame; jobs about deleted rows also read ``delete_feed``. Jobs over the history rebuild it in one pass from all admitted
 runs (equal to loading the runs one by one); the load jobs write versioned
 tables under the session's shared checkpoint folder.
 """
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.operators import marts
-from vaultframe.plans import feed_queries, history_reports, loads, reports
+from vaultframe.plans import baskets, deletions, feed_queries, history_reports, loads, reports
 from vaultframe.plans.build import LoadOptions, VaultBuild, WarehouseStore
 from vaultframe.plans.staging import as_view
 from vaultframe.session import configure
-from vaultframe.sources.feeds import Admitted, admit, backdated_admission, batch_admission as admission_decisions, read_feeds
+from vaultframe.sources.feeds import Admitted, admit, backdated_admission, batch_admission as admission_decisions, read_deletions, read_feeds
 from vaultframe.streaming.arrivals import load_arrivals as stream_load_arrivals
 from vaultframe.streaming.upsert import customer_current_upsert as stream_customer_upsert
 
@@ -109,6 +109,13 @@ def eff_sat_order_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loads.fresh_warehouse(spark, "order-customers").append("eff_sat_order_customer", periods, "0")
 
 
+def sat_record_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the history of which orders and lines exist at their source; returns the stored table."""
+    store = WarehouseStore(loads.fresh_warehouse(spark, "record-status"), "0")
+    build = VaultBuild(spark, _admitted(spark, feeds_dir), store=store)
+    return deletions.load_record_status(build, read_deletions(spark, feeds_dir))
+
+
 def dim_date_sunday0(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Calendar with weekdays counted from Sunday 0 (the weekend test then flags Saturday only)."""
     calendar = marts.date_dimension(_build(spark, feeds_dir).table("sat_order_core"), "order_date", "sunday0")
@@ -182,6 +189,18 @@ customer_dimension_as_of = _report(reports.customer_dimension_as_of)
 load_reconciliation = _report(history_reports.load_reconciliation)
 master_list_changes = _report(history_reports.master_list_changes)
 customer_cohorts = _report(history_reports.customer_cohorts)
+products_bought_together = _report(baskets.products_bought_together)
+
+
+def deleted_sales_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales lines that the fact reports as current although every source has deleted them."""
+    return deletions.deleted_sales_lines(_build(spark, feeds_dir), read_deletions(spark, feeds_dir))
+
+
+def fct_sales_rebuild_equality(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the sales fact run by run, rebuild it from the finished history, and compare the two row by row."""
+    warehouse = loads.fresh_warehouse(spark, "fact-equality")
+    return loads.compare_rebuilt_fact(spark, _admitted(spark, feeds_dir), warehouse)
 
 
 # ------------------------------------------------------------- feed-level queries

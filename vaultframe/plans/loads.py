@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.functions.times import from_micros, instant, micros
+from vaultframe.operators.marts import versioned_fact
 from vaultframe.operators.quality import union_all
 from vaultframe.plans.build import TABLE_NAMES, LoadOptions, VaultBuild, WarehouseStore
 from vaultframe.sources.feeds import Admitted, Feeds, admit, delivered_files, read_master_list
@@ -158,6 +159,27 @@ def load_run_by_run(
     return table_counts(warehouse)
 
 
+def compare_rebuilt_fact(spark: SparkSession, admitted: Admitted, warehouse: Warehouse) -> DataFrame:
+    """Load the sales fact run by run, and compare it with one derived in a single pass from the finished tables.
+
+    One row for each version in either fact: its customer versions in both, and whether all columns but the
+    load time agree. A row loaded on a day with several runs may miss the day's last customer changes.
+    """
+    for run in admitted.runs:
+        apply_batch(spark, admitted, warehouse, [run], tables=["fct_sales"])
+    loaded = warehouse.table("fct_sales")
+    if loaded is None:
+        raise ValueError("no run to load")
+    # a batch of the last run alone: every row is then derived with all that is known at the end
+    sources = ["sat_order_lineitem_measures", "lnk_order_lineitem", "sat_order_core", "lnk_order_customer", "pit_customer", "dim_product", "dim_date"]
+    rebuilt = versioned_fact(spark, *[warehouse.table(name) for name in sources], [admitted.runs[-1]])
+    version = ["sales_key", "valid_from"]
+    values = F.struct(*[c for c in loaded.columns if c not in (*version, "load_ts")])
+    both = loaded.select(*version, values.alias("loaded")).join(rebuilt.select(*version, values.alias("rebuilt")), version, "full")
+    keys = [F.col(f"{side}.customer_key").alias(f"{side}_customer_key") for side in ("loaded", "rebuilt")]
+    return both.select(*version, *keys, F.col("loaded").eqNullSafe(F.col("rebuilt")).alias("equal"))
+
+
 def scheduled_daily_load(
     spark: SparkSession,
     feeds: Feeds,

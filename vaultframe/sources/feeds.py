@@ -94,6 +94,18 @@ MASTER_FEED = T.StructType(
     ]
 )
 
+DELETE_FEED = T.StructType(
+    [
+        T.StructField("d_orderkey", T.LongType()),
+        T.StructField("d_linenumber", T.IntegerType()),
+        T.StructField("d_partkey", T.LongType()),
+        T.StructField("source_system", T.StringType()),
+        T.StructField("extract_ts", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
+#: The feeds that every load takes in; deletion notices are read apart, by ``read_deletions``.
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "customer_feed": CUSTOMER_FEED,
     "order_feed": ORDER_FEED,
@@ -294,3 +306,16 @@ def admit(
         decisions=decisions,
         runs=tuple(sorted(runs)),
     )
+
+
+def admit_deletions(spark: SparkSession, notices: DataFrame) -> DataFrame:
+    """The deletion notices of accepted files, by the same rule as for the other feeds."""
+    files = notices.groupBy(*FILE_COLUMNS).agg(F.count("*").alias("row_count")).withColumn("feed", F.lit("delete_feed"))
+    accepted = admit_files(files).where("accepted").select(micros("extract_ts"), micros("arrived_at")).collect()
+    return _accepted_rows(spark, notices, [(from_micros(r[0]), from_micros(r[1])) for r in accepted])
+
+
+def read_deletions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted rows of ``<feeds_dir>/delete_feed.parquet``: orders and lines that their source has deleted."""
+    notices = conform(spark.read.parquet(f"{feeds_dir.rstrip('/')}/delete_feed.parquet"), DELETE_FEED)
+    return admit_deletions(spark, notices)

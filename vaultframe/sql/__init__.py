@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several queries return, used as tests.
 
 Each ``<query>.sql`` file reads the feed tables as views named
-``customer_feed``, ``order_feed``, ``line_feed`` and ``master_feed``. Shared
+``customer_feed``, ``order_feed``, ``line_feed``, ``master_feed`` and ``delete_feed``. Shared
 common table expressions live in ``fragments/``: ``admitted.sql`` (accepted
 files and the three staged views) is always included, and a query names
 the others it needs on a ``-- needs:`` line.
@@ -22,6 +22,7 @@ FRAGMENT_ORDER = [
     "line_versions",
     "customer_history",
     "sales_fact",
+    "record_status",
 ]
 
 
