@@ -179,6 +179,17 @@ def latest_stored(existing: DataFrame, keys: Sequence[str], value: str, batch_ke
     return touched.groupBy(*keys).agg(F.max_by(value, "load_ts").alias("_prev_latest"))
 
 
+def latest_fingerprints(versions: DataFrame, key: str, date_column: str | None = None) -> DataFrame:
+    """Per key and source, the latest version's load time and fingerprint, and the greatest business date of all versions.
+
+    The result can stand in for the versions as the ``existing`` table of ``load_satellite``, and be
+    reduced again together with newer versions.
+    """
+    dates = [] if date_column is None else [F.max(date_column).alias(date_column)]
+    latest = [F.max_by("hashdiff", "load_ts").alias("hashdiff"), F.max("load_ts").alias("load_ts")]
+    return versions.groupBy(key, "record_source").agg(*latest, *dates)
+
+
 def changed_vs_latest(
     versions: DataFrame,
     keys: Sequence[str],

@@ -75,6 +75,22 @@ TABLES: list[tuple[str, str, list[str] | None]] = [
 TABLE_NAMES = [t[0] for t in TABLES]
 WRITE_MODE = {t[0]: (t[1], t[2]) for t in TABLES}
 
+# Satellites whose latest versions are kept in a table of their own: key, and business date of the watermark.
+KEPT_LATEST = {
+    "sat_customer_core": ("h_customer_pk", None),
+    "sat_customer_contact": ("h_customer_pk", None),
+    "sat_order_core": ("h_order_pk", "order_date"),
+    "sat_order_lineitem_measures": ("l_order_lineitem_pk", "ship_date"),
+}
+
+
+def latest_table(satellite: str) -> str:
+    """Name of the table that holds a satellite's latest version per key."""
+    return f"latest_{satellite}"
+
+
+LATEST_TABLES = [latest_table(name) for name in KEPT_LATEST]
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -109,6 +125,9 @@ class WarehouseStore:
     def existing(self, name: str) -> DataFrame | None:
         return self.warehouse.table(name, before=self.tag)
 
+    def added(self, name: str) -> DataFrame:
+        return self.warehouse.added(name)
+
     def put(self, name: str, df: DataFrame, mode: str, keys: list[str] | None) -> DataFrame:
         if mode == "append":
             return self.warehouse.append(name, df, self.tag)
@@ -166,8 +185,32 @@ class VaultBuild:
             delta = getattr(self, f"_build_{name}")()
             mode, keys = WRITE_MODE[name]
             self._tables[name] = self.store.put(name, delta, mode, keys)
+            if name in KEPT_LATEST and self.existing(name) is not None:
+                self._keep_latest(name)
         return self._tables[name]
 
+    def latest_versions(self, name: str) -> DataFrame | None:
+        """A satellite before the batch, cut down to what the next load compares with.
+
+        One row per key and source: time and fingerprint of the latest version, and the greatest business
+        date of all versions. Every load keeps them up to date, so that a load needn't read the history; only
+        the first one after a rebuild derives them from it.
+        """
+        kept = self.existing(latest_table(name))
+        if kept is not None:
+            return kept
+        history = self.existing(name)
+        return None if history is None else vault.latest_fingerprints(history, *KEPT_LATEST[name])
+
+    def _keep_latest(self, name: str) -> None:
+        key, date_column = KEPT_LATEST[name]
+        keys = [key, "record_source"]
+        before, added = self.latest_versions(name), self.store.added(name)
+        if self.existing(latest_table(name)) is not None:
+            before = before.join(added.select(keys).distinct(), keys, "left_semi")
+        both = before.unionByName(added.select(before.columns))
+        self.store.put(latest_table(name), vault.latest_fingerprints(both, key, date_column), "merge", keys)
+
     def result(self, name: str) -> DataFrame:
         """The table after the batch, for a caller that only reads it.
 
@@ -217,13 +260,13 @@ class VaultBuild:
     def _build_sat_customer_core(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_customer(), "h_customer_pk", staging.CUSTOMER_CORE_PAYLOAD, "hd_customer_core",
-            SAT_CUSTOMER_CORE_COLUMNS, self.existing("sat_customer_core"),
+            SAT_CUSTOMER_CORE_COLUMNS, self.latest_versions("sat_customer_core"),
         )
 
     def _build_sat_customer_contact(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_customer(), "h_customer_pk", staging.CUSTOMER_CONTACT_PAYLOAD, "hd_customer_contact",
-            SAT_CUSTOMER_CONTACT_COLUMNS, self.existing("sat_customer_contact"),
+            SAT_CUSTOMER_CONTACT_COLUMNS, self.latest_versions("sat_customer_contact"),
         )
 
     def order_watermark(self) -> DateWatermark | None:
@@ -244,7 +287,7 @@ class VaultBuild:
             staged, hk, wm = self._sat_source(name)
             self._tables[key] = (
                 None if wm is None
-                else vault.run_watermarks(staged, hk, "hashdiff", wm, self.existing(name))
+                else vault.run_watermarks(staged, hk, "hashdiff", wm, self.latest_versions(name))
             )
         return self._tables[key]
 
@@ -259,14 +302,14 @@ class VaultBuild:
     def _build_sat_order_core(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_orders(), "h_order_pk", staging.ORDER_PAYLOAD, "hashdiff", SAT_ORDER_CORE_COLUMNS,
-            self.existing("sat_order_core"), self.order_watermark(),
+            self.latest_versions("sat_order_core"), self.order_watermark(),
             self.watermarks("sat_order_core"),
         )
 
     def _build_sat_order_lineitem_measures(self) -> DataFrame:
         return vault.load_satellite(
             self.stg_lineitem(), "l_order_lineitem_pk", staging.LINE_PAYLOAD, "hashdiff", SAT_LINE_MEASURES_COLUMNS,
-            self.existing("sat_order_lineitem_measures"), self.line_watermark(),
+            self.latest_versions("sat_order_lineitem_measures"), self.line_watermark(),
             self.watermarks("sat_order_lineitem_measures"),
         )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vaultframe.functions.times import from_micros, instant, micros
 from vaultframe.operators.marts import versioned_fact
 from vaultframe.operators.quality import union_all
-from vaultframe.plans.build import TABLE_NAMES, LoadOptions, VaultBuild, WarehouseStore
+from vaultframe.plans.build import LATEST_TABLES, TABLE_NAMES, LoadOptions, VaultBuild, WarehouseStore
 from vaultframe.sources.feeds import Admitted, Feeds, admit, delivered_files, read_master_list
 from vaultframe.sources.tables import Warehouse, checkpoint_root
 
@@ -82,7 +82,7 @@ def replay_from(
     first = instant(first)
     runs = [r for r in admitted.runs if r >= first]
     with warehouse.transaction():
-        for name in TABLE_NAMES:
+        for name in [*TABLE_NAMES, *LATEST_TABLES]:
             warehouse.forget_from(name, run_tag(first))
         for run in runs:
             apply_batch(spark, admitted, warehouse, [run], options)
@@ -113,7 +113,7 @@ def initial_load(
     """
     admitted = admit(spark, feeds, decisions=decisions)
     with warehouse.transaction():
-        for name in TABLE_NAMES:
+        for name in [*TABLE_NAMES, *LATEST_TABLES]:
             warehouse.forget_from(name)
         if admitted.runs:
             apply_batch(spark, admitted, warehouse, list(admitted.runs), options)

@@ -225,6 +225,11 @@ class Warehouse:
         version = self._version(name, before)
         return None if version is None else self._read(version)
 
+    def added(self, name: str) -> DataFrame:
+        """The rows that the latest append to a table brought."""
+        version = self._version(name)
+        return self._read({**version, "parts": version["parts"][-1:]})
+
     # ------------------------------------------------------------- writing
 
     def forget_from(self, name: str, tag: str = "") -> None:
