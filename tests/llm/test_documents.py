@@ -146,6 +146,17 @@ def test_benchmark_passages(spark, docs, texts, no_docs, monkeypatch, block_byte
     assert {len(r.spans) for r in benchmark_overlaps(docs, items.where("false"), 4).collect()} == {0}
 
 
+def test_rows_that_share_an_id_keep_their_own_passages(spark, monkeypatch):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "x y"), (1, None), (None, "c d e"), (2, "e f g"), (2, "a b e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "e f"), (3, "c d")], "item_id long, text string")
+    expected = [(1, 4, 4), (1, 4, 4), (1, 2, 0), (1, 0, 0), (None, 3, 2), (2, 3, 2), (2, 4, 4)]
+    for block_bytes in (1 << 20, 3):
+        monkeypatch.setattr("vaultframe.llm.benchmark_overlap.BLOCK_BYTES", block_bytes)
+        found = [(r.doc_id, r.n_words, sum(s.end - s.first for s in r.spans)) for r in benchmark_overlaps(docs, items, 2).collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_benchmark_leaks_in_the_tables(spark, small_tables, real_texts):
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{small_tables}/benchmark.parquet").collect()]
     expected = {(i, n, hit, len(found), sha(",".join(sorted(map(str, found)))), hit > 0) for i, (n, hit, found) in overlaps(real_texts, items, 10).items()}

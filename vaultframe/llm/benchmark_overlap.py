@@ -19,7 +19,7 @@ from vaultframe.llm.text_arrays import NOT_ALPHANUMERIC, Words, find_words, ragg
 #: Bytes of benchmark text sent to every task at once.
 BLOCK_BYTES = 32 << 20
 SHARD_BYTES = 1 << 20
-OVERLAPS = "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<long>"
+OVERLAPS = "doc_id long, digest long, n_words long, spans array<struct<first:long,end:long>>, items array<long>"
 
 
 class Suffixes:
@@ -137,10 +137,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     words, and null items or ids, match nothing. A null or empty document has no words.
 
     Returns doc_id, n_words, spans (passages as word offsets, first and end, overlapping ones merged)
-    and items (distinct ids of the items found). Documents that share an id are reported row by row,
-    unless the benchmark takes several blocks; then their spans are merged.
+    and items (distinct ids of the items found), one row for each row of `docs`, also where ids repeat.
     """
-    rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
+    rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"), F.xxhash64(docs[text_column]).alias("digest"))
 
     def search(suffixes: Suffixes | None) -> DataFrame:
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,22 +147,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                 for first, end, content, offsets in text_slices(batch.column(1), SHARD_BYTES):
                     n_words, spans, items = _overlaps(find_words(content, offsets, NOT_ALPHANUMERIC), suffixes)
                     span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.int64()))], ["doc_id", "n_words", "spans", "items"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], batch.column(2)[first:end], pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.int64()))], ["doc_id", "digest", "n_words", "spans", "items"])
 
         return rows.mapInArrow(report, OVERLAPS)
 
     parts = [search(block) for block in _blocks(benchmark, "item_id", "text", window)] or [search(None)]
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("digest")
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    merged = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    # rows with the same id and text have the same passages: they are put together here and taken apart again
+    copies = F.expr(f"array_repeat(0, cast(count(*) div {len(parts)} as int))").alias("copies")
+    merged = found.groupBy("doc_id", "digest").agg(copies, F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     joined = """aggregate(spans, cast(array() as array<struct<first:bigint,end:bigint>>), (done, s) ->
         if(size(done) > 0 and element_at(done, -1).end >= s.first,
            concat(slice(done, 1, size(done) - 1), array(named_struct('first', element_at(done, -1).first, 'end', greatest(element_at(done, -1).end, s.end)))),
            concat(done, array(s))))"""
-    return merged.withColumn("spans", F.expr(joined))
+    return merged.withColumn("spans", F.expr(joined)).withColumn("copy", F.explode("copies")).select("doc_id", "n_words", "spans", "items")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
