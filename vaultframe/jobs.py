@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.operators import marts
-from vaultframe.plans import baskets, deletions, feed_queries, history_reports, loads, reports
+from vaultframe.plans import baskets, deletions, erasure, feed_queries, history_reports, loads, reports
 from vaultframe.plans.build import LoadOptions, VaultBuild, WarehouseStore
 from vaultframe.plans.staging import as_view
 from vaultframe.session import configure
@@ -197,6 +197,14 @@ def deleted_sales_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return deletions.deleted_sales_lines(_build(spark, feeds_dir), read_deletions(spark, feeds_dir))
 
 
+def inactive_customer_erasure(spark: SparkSession, feeds_dir: str, inactive_days: int = 365) -> DataFrame:
+    """Load the customer tables, then erase name, phone and address of customers without recent orders from them."""
+    admitted = _admitted(spark, feeds_dir)
+    warehouse = loads.fresh_warehouse(spark, "erasure")
+    loads.apply_batch(spark, admitted, warehouse, list(admitted.runs), tables=["dim_customer"])
+    return erasure.erase_inactive_customers(warehouse, admitted, inactive_days)[0]
+
+
 def fct_sales_rebuild_equality(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the sales fact run by run, rebuild it from the finished history, and compare the two row by row."""
     warehouse = loads.fresh_warehouse(spark, "fact-equality")

@@ -142,6 +142,7 @@ class Warehouse:
         self._committed: dict[str, list[dict]] = {}  # versions of each table, as of the log files read so far
         self._commits = 0
         self._pending: list[dict] | None = None  # changes of the open transaction
+        self._made: set[str] = set()  # table folders that this object has written
 
     # ------------------------------------------------------------- commit log
 
@@ -239,7 +240,33 @@ class Warehouse:
                 self._pending.append({"table": name, "tag": tag})
 
     def _new_folder(self, name: str, tag: str) -> str:
-        return f"{self.root}/{name}/{tag}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{name}/{tag}-{uuid.uuid4().hex[:8]}"
+        self._made.add(folder)
+        return folder
+
+    def rewrite(self, name: str, df: DataFrame) -> DataFrame:
+        """Put ``df`` in place of the table and of all its earlier versions, to erase values from them.
+
+        The old files stay until ``delete_old_copies``, which the transaction has to be committed for.
+        """
+        tag = self._version(name)["tag"]
+        with self.transaction():
+            self.forget_from(name)
+            return self.replace(name, df, tag)
+
+    def delete_old_copies(self, name: str) -> list[str]:
+        """Delete folders of a table that hold none of its current rows, if this object wrote them.
+
+        Returns those that other loads wrote: removing them is up to the owner of the warehouse.
+        """
+        if self._pending is not None:
+            raise RuntimeError("old copies can only be deleted after the commit")
+        parts = self.folders(name)
+        folders = [f"{self.root}/{name}/{n}" for n in self._files.list_names(f"{self.root}/{name}")]
+        old = [f for f in folders if not any(part == f or part.startswith(f"{f}/") for part in parts)]
+        for folder in self._made.intersection(old):
+            self._files.delete(folder)
+        return sorted(set(old) - self._made)
 
     def replace(self, name: str, df: DataFrame, tag: str) -> DataFrame:
         """Rebuild the table in full as version ``tag``."""
