@@ -56,6 +56,13 @@ def test_plan_has_no_banned_operators(spark, data_root, name):
     assert not found, f"{name}: {found}"
 
 
+@pytest.mark.parametrize("name", ["hub_order", "lnk_order_lineitem", "sat_customer_core", "sat_order_lineitem_measures"])
+def test_rows_are_shuffled_before_they_are_hashed(spark, data_root, name):
+    plan = _result(spark, f"{data_root}/sf0.001", name)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "sha2(" in above and "sha2(" not in below
+
+
 def test_feed_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(_result(spark, f"{data_root}/sf0.001", "hub_customer"))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "c_custkey" in line]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenario import T1, T2, scenario_feeds
+from vaultframe.functions.hashing import hash_key
 from vaultframe.plans import loads
 from vaultframe.plans.build import TABLE_NAMES, VaultBuild
 from vaultframe.sources.feeds import Feeds, admit
@@ -69,3 +70,18 @@ def test_a_stopped_load_leaves_the_earlier_tables(spark, tmp_path, monkeypatch):
         loads.replay_from(spark, admit(spark, feeds), warehouse, T1)
     reader = Warehouse(spark, str(tmp_path))
     assert {name: _rows(reader.table(name)) for name in TABLE_NAMES} == before
+
+
+def test_stored_hashes_take_little_more_than_their_bytes(spark, tmp_path):
+    keys = spark.range(20_000).select(hash_key("id").alias("k"))
+    Warehouse(spark, str(tmp_path)).replace("t", keys, "1")
+    size = sum(f.stat().st_size for f in (tmp_path / "t").rglob("*.parquet"))
+    assert size < 20_000 * 40
+
+
+def test_hashes_are_merged_as_they_were_given(spark, tmp_path):
+    rows = spark.range(100).select(hash_key("id").alias("k"), F.when(F.col("id") > 9, hash_key("id")).alias("other"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.merge_upsert("t", rows.limit(50), ["k"], "1", ["k", "other"])
+    merged = warehouse.merge_upsert("t", rows, ["k"], "2", ["k", "other"])
+    assert sorted(merged.collect(), key=str) == sorted(rows.collect(), key=str)
