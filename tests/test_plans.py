@@ -67,3 +67,11 @@ def test_feed_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(_result(spark, f"{data_root}/sf0.001", "hub_customer"))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "c_custkey" in line]
     assert scan and "c_comment" not in scan[0] and "c_address" not in scan[0]
+
+
+@pytest.mark.parametrize("name", ["lnk_order_customer", "lnk_order_lineitem", "sat_order_core", "sat_order_lineitem_measures", "fct_sales"])
+def test_rebuilt_tables_are_stored_without_their_own_hashes(spark, data_root, name):
+    table = VaultBuild(spark, admit(spark, read_feeds(spark, f"{data_root}/sf0.001"))).table(name)
+    own = {"l_order_customer_pk", "l_order_lineitem_pk", "h_order_pk", "hashdiff", "product_key", "customer_key"}
+    stored = spark.read.parquet(*table.inputFiles()).columns
+    assert own & set(table.columns) and not own & set(stored)
