@@ -4,8 +4,9 @@ import hashlib
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from vaultframe.llm import jobs
 from vaultframe.llm.benchmark_overlap import benchmark_overlaps, remove_contaminated
 from vaultframe.llm.bpe import encode_documents
 from vaultframe.llm.line_dedup import drop_shared_lines
-from vaultframe.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
+from vaultframe.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, run_keys
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -66,6 +67,32 @@ def test_many_near_copies_in_several_blocks(spark, monkeypatch):
         assert {tuple(r) for r in near_duplicate_groups(made, *limits).collect()} == similar_groups(rows, *limits)
 
 
+def keys_of_sets(sets, percent):
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    keys, until = run_keys(np.concatenate([np.sort(s) for s in sets]), bounds, percent)
+    return [set(keys[i:j].tolist()) for i, j in zip(until[:-1], until[1:], strict=True)]
+
+
+def test_similar_sets_share_a_key():
+    pick = np.random.default_rng(8)
+    for percent in (30, 50, 80, 90):
+        for size in [*range(1, 60), 300, 2000]:
+            grams = pick.integers(0, 2**64, size, dtype=np.uint64)
+            differing = size * (100 - percent) // 100
+            cut = pick.integers(0, differing + 1)
+            one, other = keys_of_sets([np.delete(grams, np.s_[:cut]), np.delete(grams, np.s_[cut:differing])], percent)
+            assert not differing or one & other
+
+
+def test_sets_with_a_common_passage_rarely_share_a_key():
+    """Otherwise chains of unrelated documents grow together as a corpus grows."""
+    pick = np.random.default_rng(9)
+    passage = pick.integers(0, 2**64, 10, dtype=np.uint64)
+    keys = keys_of_sets([np.concatenate([passage, pick.integers(0, 2**64, 240, dtype=np.uint64)]) for _ in range(300)], 80)
+    holders = Counter(key for own in keys for key in own)
+    assert sum(any(holders[key] > 1 for key in own) for own in keys) <= 15
+
+
 def test_one_of_each_group_stays(docs, texts, no_docs):
     kept = keep_one_of_each_group(docs, 3, 90)
     assert kept.columns == docs.columns

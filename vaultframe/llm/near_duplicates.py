@@ -1,17 +1,15 @@
 """Groups of near-duplicate documents: an exact join on the Jaccard similarity of their word n-grams.
 
-Two sets whose similarity reaches the threshold differ in few elements, and the bound follows from
-their sizes. If the space of n-gram hashes is cut into more parts than that bound, the two sets are
-equal in at least one part. Large sets need fewer parts, since differences often meet in one. So documents are first matched on hashes of whole parts, which
-unrelated texts hardly ever share, even if they have common passages. Families of documents found in
-this way are then compared exactly, as blocks of a sparse product of the document by n-gram matrix.
+The n-gram hashes of a set lie on a circle. Where two sets differ in few n-grams, these cut the circle into few
+arcs, so some arcs hold several shared n-grams in a row. How many follows from the similarity alone. So
+documents are first matched on hashes of several neighbours on the circle, which unrelated texts hardly ever
+have in common, even if they share passages. Families of documents found in this way are then compared exactly,
+as blocks of a sparse product of the document by n-gram matrix.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
-from math import exp
 
 import numpy as np
 import pandas as pd
@@ -24,11 +22,12 @@ from vaultframe.llm.hash_filter import hash_filter
 from vaultframe.llm.storage import stored
 from vaultframe.llm.text_arrays import WHITESPACE, find_words, hash_runs, mix, ragged, text_slices
 
-#: Parts of the space of n-gram hashes for each n-gram in which two small similar sets may differ.
-PARTS_PER_DIFFERENCE = 1.6
-#: Large sets get fewer parts, of which similar ones still agree in this many on average. The chance that they
-#: agree in none is about exp(-25), one in 70 billion.
-AGREEING_PARTS = 25
+#: Of the n-grams of two similar sets, at least this percentage starts a run that both have. A lower number makes
+#: runs longer, which fewer unrelated texts share, but more of them have to be compared.
+SHARED_RUNS = 40
+#: Large sets give only some of their runs as keys, so that similar ones still share this many on average. The chance
+#: that they share none is about exp(-25), one in 70 billion.
+SHARED_KEYS = 25
 #: Bits of a key that are compared before whole keys are.
 LEADING_BITS = 40
 #: N-grams that a block of documents should hold.
@@ -66,79 +65,51 @@ def ngram_sets(content: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return grams, np.searchsorted(doc, np.arange(len(offsets)))
 
 
-class SizeClasses:
-    """Classes of set sizes, so that sets similar enough are in the same class or in neighbouring ones."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.floors = [1]
-
-    def _reach(self, size: int) -> None:
-        while self.floors[-1] <= size:
-            # the first size that is too large to match the smallest of the class
-            self.floors.append(self.floors[-1] * 100 // self.percent + 1)
-
-    def frames(self, size: int) -> list[tuple[int, int]]:
-        """The two pairs of neighbouring classes that a set belongs to, each with the greatest number of
-        n-grams in which similar sets from the pair can differ."""
-        self._reach(size)
-        own = int(np.searchsorted(self.floors, size, side="right")) - 1
-        self._reach(self.floors[own + 1])
-        out = []
-        for frame in (own - 1, own):
-            largest = self.floors[frame + 2] - 1
-            # intersection >= t * union means: difference <= (1 - t) / (1 + t) * sum of sizes
-            out.append((frame, 2 * largest * (100 - self.percent) // (100 + self.percent)))
-        return out
-
-
-@cache
-def number_of_parts(most: int) -> tuple[int, bool]:
-    """Parts for sets that differ in up to `most` n-grams, and whether these are more than can differ."""
-    parts = AGREEING_PARTS
-    while parts * exp(-most / parts) < AGREEING_PARTS:
-        parts += parts // 20 + 1
-    sure = int(PARTS_PER_DIFFERENCE * most) + 1
-    return (sure, True) if sure <= parts else (parts, False)
-
-
-def part_keys(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Keys of a set of ascending n-gram hashes; two sets that are similar enough share at least one."""
-    n = len(grams)
-    keys = []
+def run_length(percent: int) -> int:
+    """How many neighbouring n-grams make a key.
+
+    Each differing n-gram spoils at most as many runs as a run is long: of 100 n-grams in either of two sets,
+    `percent` are shared, and the others end at most 100 - percent arcs, each with `length - 1` n-grams that start no run.
+    """
+    return max(0, percent - SHARED_RUNS) // (100 - percent) + 1
+
+
+def run_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of sets of ascending n-gram hashes, and the bounds of each set's keys.
+
+    Two different sets that are similar enough share at least one key.
+    """
+    if percent >= 100:
+        return grams[:0], np.zeros_like(bounds)  # only equal sets can match
+    length, sizes = run_length(percent), np.diff(bounds)
+    size, first = np.repeat(sizes, sizes), np.repeat(bounds[:-1], sizes)
+    place = np.arange(len(grams)) - first
     scattered = mix(grams ^ np.uint64(0x5851F42D4C957F2D))
-    for frame, most in classes.frames(n):
-        if most < 1:
-            continue  # only equal sets can match here
-        parts, sure = number_of_parts(most)
-        part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        salt = np.uint64(frame + 1) << np.uint64(40)
-        keys.append(mix(np.add.reduceat(scattered, first) + mix(salt + part[first].astype(np.uint64))))
-        if sure and len(first) <= most:
-            # a set with fewer filled parts than that may agree with another only in a part where both are
-            # empty; then they still share one of their first n-grams. This happens to small sets alone.
-            missing = np.setdiff1d(np.arange(parts), part[first])
-            ahead = grams[: n - (n * classes.percent + 99) // 100 + 1]
-            keys.append(mix((mix(salt + missing.astype(np.uint64) + (np.uint64(1) << np.uint64(39)))[:, None] + ahead[None, :]).ravel()))
-    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
+    total = np.zeros(len(grams), dtype=np.uint64)
+    for i in range(length):
+        # the first n-grams follow the last ones
+        total += scattered[first + (place + i) % size]
+    keys = mix(total)
+    # the larger of two sets chooses fewer runs, all of which the other has chosen too
+    shared = (percent - (length - 1) * (100 - percent)) / 100
+    share = np.minimum(1, SHARED_KEYS / (shared * np.maximum(size, 1)))
+    chosen = (size >= length) & ((keys & np.uint64(0xFFFFFF)) < (share * (1 << 24)).astype(np.uint64))
+    return keys[chosen], np.concatenate([[0], np.cumsum(chosen)])[bounds]
 
 
 def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """doc_id, set size, a 128-bit hash of the set, and its keys."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
         for batch in batches:
             for first, end, content, offsets in text_slices(batch.column(1)):
                 grams, bounds = ngram_sets(content, offsets, length)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams))])
                 other = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(77)))])
                 a, b = (x[bounds[1:]] - x[bounds[:-1]] for x in (sums, other))
-                keys = [part_keys(grams[i:j], classes) if j > i else grams[:0] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-                until = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-                flat = pa.array(np.concatenate(keys).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(np.diff(bounds), pa.int64()), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.ListArray.from_arrays(until, flat)], ["doc_id", "n_ngrams", "set_a", "set_b", "keys"])
+                keys, until = run_keys(grams, bounds, percent)
+                lists = pa.ListArray.from_arrays(until.astype(np.int32), pa.array(keys.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(np.diff(bounds), pa.int64()), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), lists], ["doc_id", "n_ngrams", "set_a", "set_b", "keys"])
 
     return docs.mapInArrow(describe, "doc_id long, n_ngrams long, set_a long, set_b long, keys array<long>")
 
@@ -235,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     Words are separated by ASCII white space, and A-Z counts as a-z. A text with fewer words is one
     n-gram; one without words (null texts too) is linked with nothing. Links chain: a group holds all
     documents that links connect, whatever its size. Sets are told apart by 64-bit hashes of their n-grams, and
-    a similar pair is missed with a chance of one in billions (see AGREEING_PARTS).
+    a similar pair is missed with a chance of one in billions (see SHARED_KEYS).
 
     Returns doc_id, n_ngrams and component_id, the smallest doc_id of the group. Rows that share an
     id are one node; null ids are returned without a group.
