@@ -42,6 +42,19 @@ def test_scores_follow_corpus_counts(docs, texts, no_docs, monkeypatch, order, b
     assert fluency.corpus_scores(no_docs, order).count() == 0
 
 
+def test_hashes_take_little_room_on_their_way():
+    hashes = np.sort(np.random.default_rng(2).integers(0, 2**64, 100_000, dtype=np.uint64))
+    leading, few = hashes >> np.uint64(40), np.arange(100_000, dtype=np.uint64) % 3
+    for packed, unpacked, numbers, most in (
+        (fluency._pack_ascending(hashes), fluency._unpack_ascending, hashes, 6.5),
+        (fluency._pack_ascending(leading), fluency._unpack_ascending, leading, 2),
+        (fluency._pack(few), fluency._unpack, few, 1),
+        (fluency._pack(few[:0]), fluency._unpack, few[:0], 0),
+    ):
+        assert len(packed) <= most * len(numbers) + 100
+        np.testing.assert_array_equal(unpacked(packed), numbers)
+
+
 def test_scores_look_two_words_back(spark, tmp_path):
     """Texts made up for the test: the word after "b" is certain only if the word before "b" is known too."""
     rows = list(enumerate(["a b c", "a b c", "x b d", "x b d"]))

@@ -1,8 +1,10 @@
 """Language-model scores of documents from the n-gram counts of the whole corpus ("stupid backoff").
 
-Documents are dealt out to blocks. Each block sends its distinct n-grams to count tables that are
-partitioned by hash, every table adds up the counts of all blocks and answers with the totals, and the
-blocks sum up scores per document. An n-gram crosses the network once a block, however common it is.
+Documents are dealt out to blocks, and hashes of n-grams to buckets. Most n-grams occur in one block alone,
+which then knows their count. So each block first sends the leading bits of its distinct n-grams, and every
+bucket answers which of them other blocks may have too. Only those are sent in full; the buckets add up their
+counts and answer with the totals, and the blocks sum up scores per document. An n-gram crosses the network
+once a block, however common it is.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from vaultframe.llm.text_arrays import WHITESPACE, find_words, hash_runs, mix, t
 #: Bytes of text in a block.
 BLOCK_BYTES = 16 << 20
 
-ASKED = "block int, bucket int, keys array<long>, counts array<int>"
-TOTALS = "block int, bucket int, totals array<long>"
+LEADING = "block int, bucket int, leading binary"
+MET = "block int, bucket int, met binary"
+ASKED = "block int, bucket int, met binary, keys binary, counts binary"
+TOTALS = "block int, bucket int, met binary, totals binary"
 SUMS = "doc_id long, n_words long, known double, n_plain long"
 
 
@@ -48,6 +52,47 @@ def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return (keys[1:], counts[1:]) if len(keys) and keys[0] == 0 else (keys, counts)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers (uint64) in little room: their bytes are put together by place, since the upper ones are mostly zero."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=8 * n, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def _pack_ascending(numbers: np.ndarray) -> bytes:
+    return _pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def _unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.uint64)
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *parts])
+
+
+def _cut(values: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum(lengths)[:-1])
+
+
+def _met(answers: pa.Table, bounds: np.ndarray) -> np.ndarray:
+    """Which keys of a block other blocks may have too, from the answers of all buckets in order."""
+    bits = [np.unpackbits(np.frombuffer(m, dtype=np.uint8), count=n) for m, n in zip(answers["met"].to_pylist(), np.diff(bounds).tolist(), strict=True)]
+    return np.concatenate(bits).astype(bool)
+
+
+def _look_up(runs: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each n-gram by its hash, and 0 where there is no n-gram. `keys` are ascending and hold them all."""
+    distinct, which = np.unique(runs, return_inverse=True)
+    found = np.append(counts, 0)[np.searchsorted(keys, distinct)]
+    return np.where(distinct == 0, 0, found)[which]
+
+
 def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's keys start in the ascending keys of a block."""
     return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
@@ -68,28 +113,46 @@ def corpus_scores(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_cou
     blocks = size // BLOCK_BYTES + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
 
-    def ask(key: tuple, group: pa.Table) -> pa.Table:
-        keys, counts = _distinct(_grams(group, order)[0])
+    # so many bits that few n-grams agree in them by chance
+    unread = np.uint64(max(0, 63 - (order * size).bit_length()))
+
+    def lead(key: tuple, group: pa.Table) -> pa.Table:
+        keys, _ = _distinct(_grams(group, order)[0])
         bounds = _bucket_bounds(keys, blocks)
-        lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(x)) for x in (keys.view(np.int64), counts.astype(np.int32))]
-        return pa.table([pa.array(np.full(blocks, key[0].as_py()), pa.int32()), pa.array(np.arange(blocks), pa.int32()), *lists], ["block", "bucket", "keys", "counts"])
+        leading = [_pack_ascending(keys[i:j] >> unread) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table([pa.array(np.full(blocks, key[0].as_py()), pa.int32()), pa.array(np.arange(blocks), pa.int32()), pa.array(leading, pa.binary())], ["block", "bucket", "leading"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        parts = [_unpack_ascending(x) for x in group["leading"].to_pylist()]
+        _, which, times = np.unique(_joined(parts), return_inverse=True, return_counts=True)
+        met = [np.packbits(x).tobytes() for x in _cut(times[which] > 1, [len(x) for x in parts])]
+        return pa.table([group["block"], group["bucket"], pa.array(met, pa.binary())], ["block", "bucket", "met"])
+
+    def ask(group: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, counts = _distinct(_grams(group, order)[0])
+        bounds, answers = _bucket_bounds(keys, blocks), answers.sort_by("bucket")
+        met = _met(answers, bounds)
+        cuts = np.concatenate([[0], np.cumsum(met)])[bounds]
+        keys, counts = keys[met], counts[met].astype(np.uint64)
+        pairs = list(zip(cuts[:-1], cuts[1:], strict=True))
+        packed = [pa.array(x, pa.binary()) for x in ([_pack_ascending(keys[i:j]) for i, j in pairs], [_pack(counts[i:j]) for i, j in pairs])]
+        return pa.table([answers["block"], answers["bucket"], answers["met"], *packed], ["block", "bucket", "met", "keys", "counts"])
 
     def add_up(group: pa.Table) -> pa.Table:
-        keys, counts = group["keys"].combine_chunks(), group["counts"].combine_chunks()
-        _, which = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-        total = np.bincount(which, counts.flatten().to_numpy())[which] if len(which) else np.zeros(0)
-        bounds = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())]).astype(np.int32)
-        totals = pa.ListArray.from_arrays(bounds, pa.array(total.astype(np.int64)))
-        return pa.table([group["block"], group["bucket"], totals], ["block", "bucket", "totals"])
+        keys = [_unpack_ascending(x) for x in group["keys"].to_pylist()]
+        _, which = np.unique(_joined(keys), return_inverse=True)
+        counts = _joined([_unpack(x) for x in group["counts"].to_pylist()])
+        total = np.bincount(which, counts)[which].astype(np.uint64) if len(which) else counts
+        totals = [_pack(x) for x in _cut(total, [len(x) for x in keys])]
+        return pa.table([group["block"], group["bucket"], group["met"], pa.array(totals, pa.binary())], ["block", "bucket", "met", "totals"])
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         grams, doc = _grams(group, order)
-        keys, which = np.unique(np.concatenate(grams), return_inverse=True)
+        keys, totals = _distinct(grams)
         answers = answers.sort_by("bucket")
-        totals = answers["totals"].combine_chunks().flatten().to_numpy() if answers.num_rows else np.zeros(0)
-        if len(keys) and keys[0] == 0:  # stands for no n-gram, so it was not asked for
-            totals = np.concatenate([[0], totals])
-        counts = np.split(totals[which], order)
+        totals[_met(answers, _bucket_bounds(keys, blocks))] = _joined([_unpack(x) for x in answers["totals"].to_pylist()])
+        # one length at a time takes less memory
+        counts = [_look_up(runs, keys, totals) for runs in grams]
         known, plain = np.zeros(len(doc)), np.ones(len(doc), dtype=bool)
         for size in range(order, 1, -1):
             # the n-gram without its last word ends at the word before
@@ -102,7 +165,9 @@ def corpus_scores(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_cou
         sums = [np.bincount(doc, minlength=rows), np.bincount(doc, known, rows), np.bincount(doc, plain, rows).astype(np.int64)]
         return pa.table([group["doc_id"], *(pa.array(x) for x in sums)], ["doc_id", "n_words", "known", "n_plain"])
 
-    totals = dealt.groupBy("block").applyInArrow(ask, ASKED).groupBy("bucket").applyInArrow(add_up, TOTALS)
+    met = dealt.groupBy("block").applyInArrow(lead, LEADING).groupBy("bucket").applyInArrow(meet, MET)
+    asked = dealt.groupBy("block").cogroup(met.groupBy("block")).applyInArrow(ask, ASKED)
+    totals = asked.groupBy("bucket").applyInArrow(add_up, TOTALS)
     sums = stored(dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SUMS), "fluency")
     # the share of a word needs the number of all words, which is known only now
     words = sums.agg(F.sum("n_words")).first()[0] or 1
