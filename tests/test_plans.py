@@ -75,3 +75,8 @@ def test_rebuilt_tables_are_stored_without_their_own_hashes(spark, data_root, na
     own = {"l_order_customer_pk", "l_order_lineitem_pk", "h_order_pk", "hashdiff", "product_key", "customer_key"}
     stored = spark.read.parquet(*table.inputFiles()).columns
     assert own & set(table.columns) and not own & set(stored)
+
+
+def test_key_repeats_shuffle_each_feed_once(spark, data_root):
+    plan = jobs.feed_key_repeats(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4
